@@ -37,7 +37,7 @@ def fractional_months(start: Column, end: Column) -> Column:
 
 def parse_date(text: Column, pattern: str | None = None) -> Column:
     """Parse a date, null when the text does not match or is not a real date."""
-    return F.try_to_date(text, F.lit(pattern)) if pattern else F.try_to_date(text)
+    return F.try_to_date(text, pattern) if pattern else F.try_to_date(text)
 
 
 def parse_timestamp(text: Column, pattern: str) -> Column:
