@@ -11,8 +11,8 @@ histogram of (group, value) instead:
 2. rank the distinct values of each group with a window over that histogram,
    which is as large as the number of distinct values, not rows;
 3. expand each histogram row back into as many output rows as it counts.
-   Counts above ``CHUNK_ROWS`` are cut into chunks that are spread over tasks
-   before expansion, so no task emits a hot group alone.
+   Counts are cut into chunks of at most ``CHUNK_ROWS`` that are spread over
+   tasks before expansion, so no task emits a hot group alone.
 """
 
 from __future__ import annotations
@@ -28,19 +28,19 @@ CHUNK_ROWS = 1 << 20
 def expand_counts(df: DataFrame, count: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Repeat each row ``count`` times and drop the count column.
 
-    Rows with counts up to ``chunk_rows`` expand in place; larger counts are split
-    into chunks that are redistributed round-robin first.
+    Every row first becomes ``ceil(count / chunk_rows)`` chunk rows, which are
+    dealt round-robin over tasks; each chunk then expands in place.  The shuffle
+    moves histogram-sized data, and no task expands more than its share of a
+    hot row.
     """
     cols = [c for c in df.columns if c != count]
     n = F.col(count)
-    small = df.where(n <= chunk_rows).select(*cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_i"))
-    big = df.where(n > chunk_rows).select(
+    chunks = df.select(
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk_rows))).alias("_c")
     )
     sizes = F.least(F.lit(chunk_rows).cast("long"), F.col("_n") - F.col("_c") * chunk_rows)
-    spread = big.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    big_rows = spread.select(*cols, F.explode(F.sequence(F.lit(1), sizes.cast("int"))).alias("_i"))
-    return small.drop("_i").unionByName(big_rows.drop("_i"))
+    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), sizes.cast("int"))).alias("_i")).drop("_i")
 
 
 def descending_ranks(
