@@ -47,3 +47,11 @@ def parse_timestamp(text: Column, pattern: str) -> Column:
 
 # Pattern of unpadded US date-times in exports, e.g. 9/24/2024 11:54.
 US_DATETIME = "M/d/yyyy H:mm"
+
+
+def stamp_now(as_of: str | None = None) -> tuple[Column, Column]:
+    """(date, timestamp) of the query, or of ``as_of`` for repeatable runs."""
+    if as_of is None:
+        return F.current_date(), F.current_timestamp()
+    ts = as_of_timestamp(as_of)
+    return F.to_date(ts), ts

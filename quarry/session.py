@@ -45,3 +45,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a tables folder with its stored schema."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session sharing this one's data and cache whose column names are case-sensitive.
+
+    The setting lives on the new session only, so it cannot leak to other jobs.
+    """
+    other = spark.newSession()
+    other.conf.set("spark.sql.caseSensitive", "true")
+    return other
