@@ -1,8 +1,9 @@
-"""Column profiles and statistics computed as single aggregates.
+"""Column profiles and statistics.
 
-Every profile here is one ``agg`` over the table (plus, at most, a scalar
-subquery), so it is one scan with map-side partial aggregation, whatever the
-number of columns.  Results are tiny and are reshaped with ``stack``.
+Each profile is one scan with map-side partial aggregation, whatever the
+number of columns: a single ``agg`` (plus, at most, a scalar subquery), or for
+exact distinct counts one distinct over narrow (column, value) pairs.  Results
+are tiny and are reshaped with ``stack``.
 """
 
 from __future__ import annotations
@@ -22,21 +23,49 @@ def _stack(row: DataFrame, pairs: Sequence[tuple[str, str]], names: tuple[str, s
     return row.select(F.stack(*args).alias(*names))
 
 
+def _distinct_key(df: DataFrame, column: str) -> Column:
+    """Text that is equal exactly when two values of ``column`` are the same value.
+
+    Floating zeros are normalised (0.0 and -0.0 are one value, as in grouping),
+    binary values are hex-encoded and nested values written as JSON.
+    """
+    kind = dict(df.dtypes)[column]
+    c = F.col(column)
+    if kind in ("double", "float"):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    if kind == "binary":
+        return F.hex(c)
+    if kind.startswith(("array", "struct", "map")):
+        return F.to_json(c)
+    return c.cast("string")
+
+
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None, *, approximate: bool = False) -> DataFrame:
     """Distinct values per column, a null counting as one more value.
 
-    ``approximate`` swaps the exact distinct counts for HyperLogLog estimates,
-    which need a fixed amount of memory per column on very wide tables.
+    Exact counts unpivot every column into narrow (column, value) pairs and
+    count distinct pairs, one shuffle of pre-deduplicated pairs for all columns.
+    ``approximate`` uses HyperLogLog estimates in a single aggregate instead,
+    with fixed memory per column for very wide or very large tables.
     """
     cols = list(columns or df.columns)
-    aggs: list[Column] = []
-    for i, c in enumerate(cols):
-        distinct = F.approx_count_distinct(c) if approximate else F.count_distinct(c)
-        aggs.append(distinct.alias(f"_d{i}"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"_n{i}"))
-    one = df.agg(*aggs)
-    totals = one.select(*[(F.col(f"_d{i}") + F.col(f"_n{i}")).cast("long").alias(f"_t{i}") for i in range(len(cols))])
-    return _stack(totals, [(c, f"_t{i}") for i, c in enumerate(cols)], ("column_name", "distinct_values"))
+    if approximate:
+        aggs: list[Column] = []
+        for i, c in enumerate(cols):
+            aggs.append(F.approx_count_distinct(c).alias(f"_d{i}"))
+            aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"_n{i}"))
+        one = df.agg(*aggs)
+        totals = one.select(*[(F.col(f"_d{i}") + F.col(f"_n{i}")).cast("long").alias(f"_t{i}") for i in range(len(cols))])
+        return _stack(totals, [(c, f"_t{i}") for i, c in enumerate(cols)], ("column_name", "distinct_values"))
+    args: list[Column] = [F.lit(len(cols))]
+    for c in cols:
+        args += [F.lit(c), _distinct_key(df, c)]
+    pairs = df.select(F.stack(*args).alias("column_name", "_value"))
+    counts = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    # Every column gets a row, with 0 for an empty table.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    joined = names.join(counts, "column_name", "left")
+    return joined.select("column_name", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"))
 
 
 def moments(column: str, prefix: str) -> list[Column]:

@@ -38,36 +38,33 @@ def program_join(learners: DataFrame, programs: DataFrame, how: str) -> DataFram
     return l.join(p, l["graduate_program"] == p["program_id"], how).select(*PAIR_COLUMNS)
 
 
-def _join_job(how: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return program_join(_learners(spark, tables_dir), _programs(spark, tables_dir), how)
-
-    return job
+def _joined(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
+    return program_join(_learners(spark, tables_dir), _programs(spark, tables_dir), how)
 
 
 def learner_program_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learners with their programme rows; unmatched learners drop out."""
-    return _join_job("inner")(spark, tables_dir)
+    return _joined(spark, tables_dir, "inner")
 
 
 def learner_program_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every learner, with programme columns null when nothing matches."""
-    return _join_job("left")(spark, tables_dir)
+    return _joined(spark, tables_dir, "left")
 
 
 def learner_program_right(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every programme row, with learner columns null when nobody studies it."""
-    return _join_job("right")(spark, tables_dir)
+    return _joined(spark, tables_dir, "right")
 
 
 def learner_program_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmatched rows of both sides kept."""
-    return _join_job("full")(spark, tables_dir)
+    return _joined(spark, tables_dir, "full")
 
 
 def learner_program_cross_conditional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A condition handed to the explicit cross-join form applies: equals the inner join."""
-    return _join_job("cross")(spark, tables_dir)
+    return _joined(spark, tables_dir, "cross")
 
 
 def learner_program_semi(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -296,19 +296,20 @@ def stock_last_name_pivot(spark: SparkSession, tables_dir: str, last_names: list
     """Per stock code, one column of summed quantity per customer last name.
 
     Empty cells are null.  Pass ``last_names`` to fix the columns; otherwise they
-    are the distinct last names with purchases, found by a distributed distinct
-    whose size is checked before it reaches the driver.
+    are the distinct last names of the customer master (a small dimension), whose
+    number is checked before the list reaches the driver.  Quantities are summed
+    per (stock code, customer) before the names are joined.
     """
+    people = shoppers(spark, tables_dir)
     per = _per_customer(lines(spark, tables_dir), ["stock_code"], F.sum("quantity").alias("q"))
-    by_name = _with_last_name(per, shoppers(spark, tables_dir)).groupBy("stock_code", "last_name").agg(
-        F.sum("q").cast("long").alias("q")
-    )
+    by_name = _with_last_name(per, people).groupBy("stock_code", "last_name").agg(F.sum("q").cast("long").alias("q"))
     if last_names is None:
-        found = by_name.select("last_name").distinct().orderBy("last_name").limit(MAX_PIVOT_COLUMNS + 1).collect()
+        found = people.select("last_name").distinct().orderBy("last_name").limit(MAX_PIVOT_COLUMNS + 1).collect()
         if len(found) > MAX_PIVOT_COLUMNS:
             raise ValueError(f"more than {MAX_PIVOT_COLUMNS} last names; pass the columns wanted")
         last_names = [r[0] for r in found]
-    return by_name.groupBy("stock_code").pivot("last_name", last_names).agg(F.first("q"))
+    # One row per (stock code, last name) remains, so the sum only places each value.
+    return by_name.groupBy("stock_code").pivot("last_name", last_names).agg(F.sum("q"))
 
 
 # ---------------------------------------------------------------- top-k

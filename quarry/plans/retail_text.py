@@ -114,7 +114,8 @@ def description_leading_words(spark: SparkSession, tables_dir: str) -> DataFrame
         F.get("_w", 1).alias("word2"),
         F.get("_w", 2).alias("word3"),
     )
-    return out.orderBy(F.desc("word1"))
+    # The later keys let the range partitioner split a first word shared by many lines.
+    return out.orderBy(F.desc("word1"), "word2", "word3", "description")
 
 
 DESCRIPTION_LEADING_WORDS_SQL = """

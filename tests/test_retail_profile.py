@@ -43,7 +43,9 @@ def test_deep_slice_uses_global_positions(spark, data_root):
         by_positions = ordering.slice_rows(df, order, 1000, 1100)
     finally:
         ordering.TOP_K_LIMIT = old
-    key = lambda r: r.position
+    def key(r):
+        return r.position
+
     assert [tuple(r) for r in sorted(deep.collect(), key=key)] == [tuple(r) for r in sorted(by_positions.collect(), key=key)]
 
 
