@@ -132,3 +132,16 @@ def test_customer_lines_share_a_partition(spark, tables):
     spread = df.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count_distinct("partition_id").alias("p"))
     assert spread.where("p > 1").count() == 0
     assert df.count() == lines(spark, tables).count()
+
+
+def test_cardinality_counts_nulls_and_empty_tables(spark):
+    from quarry.operators.profiling import column_cardinality
+
+    # Made-up rows: a repeated value, nulls, and signed zeros that group as one value.
+    df = spark.createDataFrame([("a", 0.0), ("a", -0.0), (None, None), ("b", 1.5)], "s string, x double")
+    got = {r.column_name: r.distinct_values for r in column_cardinality(df).collect()}
+    assert got == {"s": 3, "x": 3}
+    empty = column_cardinality(df.limit(0)).collect()
+    assert sorted((r.column_name, r.distinct_values) for r in empty) == [("s", 0), ("x", 0)]
+    approx = {r.column_name: r.distinct_values for r in column_cardinality(df, approximate=True).collect()}
+    assert approx == {"s": 3, "x": 3}

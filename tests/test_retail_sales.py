@@ -78,3 +78,15 @@ def test_line_counts_add_up_per_invoice(spark, tables):
     df = S.invoice_customer_line_counts(spark, tables)
     bad = df.groupBy("invoice_no").agg(F.sum("line_count").alias("s"), F.first("invoice_line_count").alias("t"))
     assert bad.where("s != t").count() == 0
+
+
+def test_ranks_do_not_depend_on_partition_count(spark, tables):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(map(tuple, S.customer_day_quantity_ranks(spark, tables).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(map(tuple, S.customer_day_quantity_ranks(spark, tables).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
