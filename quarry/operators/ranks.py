@@ -26,7 +26,7 @@ CHUNK_ROWS = 1 << 20
 
 
 def expand_counts(df: DataFrame, count: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Repeat each row ``count`` times and drop the count column.
+    """Repeat each row ``count`` times and drop the count column (no rows for 0 or null).
 
     Every row first becomes ``ceil(count / chunk_rows)`` chunk rows, which are
     dealt round-robin over tasks; each chunk then expands in place.  The shuffle
@@ -35,7 +35,7 @@ def expand_counts(df: DataFrame, count: str, chunk_rows: int = CHUNK_ROWS) -> Da
     """
     cols = [c for c in df.columns if c != count]
     n = F.col(count)
-    chunks = df.select(
+    chunks = df.where(n > 0).select(
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk_rows))).alias("_c")
     )
     sizes = F.least(F.lit(chunk_rows).cast("long"), F.col("_n") - F.col("_c") * chunk_rows)

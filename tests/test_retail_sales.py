@@ -46,7 +46,7 @@ def test_ranks_match_window_functions_with_nulls_and_ties(spark):
 
 
 def test_expand_counts_splits_large_counts(spark):
-    df = spark.createDataFrame([("x", 10), ("y", 2), ("z", 1)], "k string, n long")
+    df = spark.createDataFrame([("x", 10), ("y", 2), ("z", 1), ("e", 0), ("n", None)], "k string, n long")
     out = expand_counts(df, "n", chunk_rows=3).groupBy("k").count().collect()
     assert dict((r.k, r["count"]) for r in out) == {"x": 10, "y": 2, "z": 1}
 
