@@ -67,12 +67,28 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "retail_export_lines")
 
 
-def parse_exports(parsed_lines: DataFrame, quarantine_path: str, *, mode: str = "errorifexists") -> DataFrame:
-    """Write malformed export lines to a quarantine table and return the valid rows."""
+def parse_exports(export_rows: DataFrame, out_path: str, *, mode: str = "errorifexists") -> DataFrame:
+    """Parse export lines once and store them typed, split by validity; return the valid rows.
+
+    One job parses every line and writes ``is_valid=true`` (typed rows) and
+    ``is_valid=false`` (the quarantine: file, line number and raw line) under
+    ``out_path``; the valid rows are then read back from Parquet, so the text is
+    never parsed twice.
+    """
     keys = ["file_name", "line_no"]
-    parsed = export_text.parse_export_lines(parsed_lines)
-    files.write_parquet(export_text.quarantined_lines(parsed, keys), quarantine_path, mode=mode)
-    return export_text.valid_lines(parsed, keys)
+    parsed = export_text.parse_export_lines(export_rows)
+    stored = parsed.select(
+        *keys, *export_text.PARSED_COLUMNS, F.when(~F.col("is_valid"), F.col("line")).alias("line"), "is_valid"
+    )
+    stored.write.mode(mode).partitionBy("is_valid").parquet(out_path)
+    back = export_rows.sparkSession.read.schema(stored.schema).parquet(out_path)
+    return back.where(F.col("is_valid")).select(*keys, *export_text.PARSED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """Malformed lines stored by ``parse_exports``: file, line number and raw line."""
+    schema = "file_name STRING, line_no INT, line STRING, is_valid BOOLEAN"
+    return spark.read.schema(schema).parquet(out_path).where(~F.col("is_valid")).select("file_name", "line_no", "line")
 
 
 def retail_export_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,10 +73,19 @@ def test_export_parse_matches_independent_parser(spark, data_root, folder):
     assert want_bad, "the export data is expected to hold malformed lines"
 
 
-def test_export_job_writes_quarantine(spark, tables):
-    valid = R.retail_export_parse(spark, tables)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_job_stores_valid_rows_and_quarantine(spark, data_root, folder):
+    from quarry.session import run_folder
+
+    tables = os.path.join(data_root, folder)
+    out = run_folder(spark, "export-test")
+    valid = R.parse_exports(R.export_lines(spark, tables), out)
     assert valid.columns == ["file_name", "line_no", *export_text.PARSED_COLUMNS]
-    assert valid.count() > 0
+    parsed = export_text.parse_export_lines(R.export_lines(spark, tables))
+    keys = ["file_name", "line_no"]
+    assert sorted(map(tuple, valid.collect())) == sorted(map(tuple, export_text.valid_lines(parsed, keys).collect()))
+    bad = R.read_quarantine(spark, out)
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, export_text.quarantined_lines(parsed, keys).collect()))
 
 
 def test_field_count_respects_quotes(spark):
