@@ -56,3 +56,14 @@ def test_stamp_now_as_of(spark):
 
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_command_line_lists_and_runs_jobs(spark, tables, capsys):
+    from quarry.__main__ import jobs, main
+
+    names = jobs()
+    assert {"top_destinations", "country_sales_summary", "line_word_counts"} <= set(names)
+    assert main(["list"]) == 0 and "top_destinations" in capsys.readouterr().out
+    out = run_folder(spark, "cli")
+    assert main(["yearly_route_stats", tables, out]) == 0
+    assert spark.read.parquet(out).count() > 0
