@@ -8,8 +8,8 @@ histogram of (group, value) instead:
 
 1. count rows per (group, value[, carried columns]) with map-side partial
    aggregation, which collapses hot groups before anything is shuffled;
-2. rank the distinct values of each group with a window over that histogram,
-   which is as large as the number of distinct values, not rows;
+2. rank with windows over that histogram, which is as large as the number of
+   distinct values per group, not rows;
 3. expand each histogram row back into as many output rows as it counts.
    Counts are cut into chunks of at most ``CHUNK_ROWS`` that are spread over
    tasks before expansion, so no task emits a hot group alone.
@@ -62,17 +62,20 @@ def descending_ranks(
     Output columns: groups, value, carry, then the requested measures.  Equal to
     ``rank()``/``dense_rank()``/``max``/``min``/``count`` over
     ``Window.partitionBy(groups).orderBy(desc_nulls_last(value))``.
+
+    The rank is the running count of rows whose value is at least this one
+    (a RANGE frame over the histogram) minus the rows tied with it, plus one.
+    All windows share the partitioning by ``groups``, so the histogram is
+    shuffled once for them.
     """
     groups, carry = list(groups), list(carry)
     hist = df.groupBy(*groups, value, *carry).agg(F.count(F.lit(1)).alias("_cnt"))
-    per_value = hist.groupBy(*groups, value).agg(F.sum("_cnt").alias("_vcnt")) if carry else hist.withColumnRenamed(
-        "_cnt", "_vcnt"
-    )
     order = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last())
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    at_least = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ties = Window.partitionBy(*groups, value)
     whole = Window.partitionBy(*groups)
     measures = [
-        (F.coalesce(F.sum("_vcnt").over(before), F.lit(0)) + 1).cast("int").alias(rank),
+        (F.sum("_cnt").over(at_least) - F.sum("_cnt").over(ties) + 1).cast("int").alias(rank),
         F.dense_rank().over(order).cast("int").alias(dense_rank),
     ]
     if group_max:
@@ -80,15 +83,7 @@ def descending_ranks(
     if group_min:
         measures.append(F.min(value).over(whole).alias(group_min))
     if group_count:
-        non_null = F.when(F.col(value).isNotNull(), F.col("_vcnt")).otherwise(F.lit(0))
+        non_null = F.when(F.col(value).isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
         measures.append(F.sum(non_null).over(whole).alias(group_count))
-    ranked = per_value.select(*groups, value, "_vcnt", *measures)
-    if carry:
-        keys = [*groups, value]
-        measure_names = [m for m in ranked.columns if m not in keys and m != "_vcnt"]
-        right = ranked.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *measure_names)
-        joined = hist.join(right, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], "inner")
-        counted = joined.select(*keys, *carry, *measure_names, "_cnt")
-    else:
-        counted = ranked.withColumnRenamed("_vcnt", "_cnt")
+    counted = hist.select(*groups, value, *carry, *measures, "_cnt")
     return expand_counts(counted, "_cnt", chunk_rows)
