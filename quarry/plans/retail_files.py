@@ -60,9 +60,6 @@ def load_daily_files(spark: SparkSession, root: str, view: str = "retail_daily")
     return spark.table(view)
 
 
-RETAIL_DAILY_FILES_LOAD_SQL = "SELECT * FROM retail_lines"
-
-
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "retail_export_lines")
 
