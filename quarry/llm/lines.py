@@ -17,6 +17,7 @@ Documents without a line left have an empty text.  An empty table gives an empty
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ SHINGLE = 8
 BANDS = 9
 ROWS = 4
 PART = 256
+COLUMNS = 4096
 FILTER_BITS = 27
 
 BASE = 0x9E3779B97F4A7C15
@@ -62,6 +64,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _bin(values: np.ndarray, bins: int) -> np.ndarray:
+    return (((values >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)).astype(np.int64)
+
+
 def signatures(lines: pa.Array, hashes: np.ndarray) -> np.ndarray:
     """MinHash signatures, one row of BANDS x ROWS values for each line."""
     data, offsets = text_bytes(lines)
@@ -75,17 +81,13 @@ def signatures(lines: pa.Array, hashes: np.ndarray) -> np.ndarray:
         power, width = power * power % 2**64, width * 2
     bins = BANDS * ROWS
     least = np.full(len(lines) * bins, EMPTY)
-
-    def put(owners: np.ndarray, values: np.ndarray) -> None:
-        chosen = ((values >> np.uint64(40)) * np.uint64(bins)) >> np.uint64(24)
-        np.minimum.at(least, owners * bins + chosen.astype(np.int64), values)
-
-    count = np.maximum(np.diff(bounds) - SHINGLE + 1, 0)
-    ends = np.cumsum(count)
-    at = np.repeat(bounds[:-1] - (ends - count), count) + np.arange(count.sum())
-    put(np.repeat(np.arange(len(lines)), count), _mixed(rolled[at]))
-    short = np.flatnonzero(count == 0)
-    put(short, hashes[short])
+    lengths, starts = np.diff(bounds), np.arange(len(lines)) * bins
+    values = _mixed(rolled)
+    for back in range(1, SHINGLE):
+        values[bounds[1:][lengths >= back] - back] = EMPTY
+    np.minimum.at(least, np.repeat(starts, lengths) + _bin(values, bins), values)
+    short = lengths < SHINGLE
+    np.minimum.at(least, starts[short] + _bin(hashes[short], bins), hashes[short])
     return filled_bins(least.reshape(-1, bins))
 
 
@@ -171,23 +173,33 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
+def similar_pairs(lines: list[str], threshold: float) -> np.ndarray:
+    """Which lines have a Jaccard similarity of at least the threshold, as a table of all pairs."""
+    numbers: dict[str, int] = {}
+    sets = [[numbers.setdefault(s, len(numbers)) for s in shingles(line)] for line in lines]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    owners, flat = np.repeat(np.arange(len(sets)), sizes), np.fromiter(chain.from_iterable(sets), np.int64, sizes.sum())
+    shared = np.bincount(flat) > 1
+    owners, flat = owners[shared[flat]], (np.cumsum(shared) - 1)[flat[shared[flat]]]
+    common = np.zeros((len(lines), len(lines)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        here = (flat >= start) & (flat < start + COLUMNS)
+        has = np.zeros((len(lines), COLUMNS), np.float32)
+        has[owners[here], flat[here] - start] = 1
+        common += has @ has.T
+    return common >= threshold * (sizes[:, None] + sizes - common)
+
+
 def similar_links(lines: list[str], threshold: float) -> Iterator[tuple[int, int]]:
     """Links that connect the same lines as all pairs of at least the threshold would."""
-    sets = [shingles(line) for line in lines]
-    apart = set(range(len(lines)))
-    while apart:
-        queue = [apart.pop()]
-        while queue and apart:
+    similar, apart = similar_pairs(lines, threshold), np.ones(len(lines), bool)
+    for seed in range(len(lines)):
+        queue = [seed] if apart[seed] else []
+        apart[seed] = False
+        while queue:
             at = queue.pop()
-            one, size = sets[at], len(sets[at])
-            near = []
-            for i in apart:
-                other = len(sets[i])
-                if min(size, other) >= threshold * max(size, other):
-                    common = len(one & sets[i])
-                    if common >= threshold * (size + other - common):
-                        near.append(i)
-            apart.difference_update(near)
+            near = np.flatnonzero(similar[at] & apart).tolist()
+            apart[near] = False
             queue += near
             yield from ((at, i) for i in near)
 
