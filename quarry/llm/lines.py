@@ -187,6 +187,7 @@ def similar_pairs(lines: list[str], threshold: float) -> np.ndarray:
         has = np.zeros((len(lines), COLUMNS), np.float32)
         has[owners[here], flat[here] - start] = 1
         common += has @ has.T
+    np.fill_diagonal(common, sizes)
     return common >= threshold * (sizes[:, None] + sizes - common)
 
 

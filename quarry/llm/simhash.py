@@ -150,14 +150,14 @@ def fingerprint_links(prints: DataFrame, radius: int, kept: int = 2) -> DataFram
     return dealt.mapInArrow(link, "a bigint, b bigint")
 
 
-def with_fingerprint(docs: DataFrame, shingle: int) -> DataFrame:
-    """Documents with a column `print`: the fingerprint of `text` as a signed number."""
+def with_fingerprint(docs: DataFrame, shingle: int, name: str = "print") -> DataFrame:
+    """Documents with one more column: the fingerprint of `text` as a signed number."""
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array(fingerprints(texts, shingle).view(np.int64))
 
-    return docs.withColumn("print", simhash("text"))
+    return docs.withColumn(name, simhash("text"))
 
 
 def fingerprint_components(prints: DataFrame, radius: int) -> DataFrame:
@@ -189,7 +189,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Data
     too; a document without doc_id stays only where its component has no other.
     """
     columns = docs.columns
-    marked = stored(with_fingerprint(docs, shingle).withColumnRenamed("print", "_print"), "simhash")
+    marked = stored(with_fingerprint(docs, shingle, "_print"), "simhash")
     prints = marked.select("doc_id", F.col("_print").alias("print"))
     labelled = fingerprint_components(prints, radius).withColumnRenamed("component_id", "_component")
     firsts = (
