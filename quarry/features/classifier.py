@@ -76,5 +76,5 @@ def train(df: DataFrame, formula: str, label: str, seed: int, train_ratio: float
 
 def held_out_split(df: DataFrame, weights: list[float], seed: int) -> tuple[DataFrame, DataFrame]:
     """Seeded split into training rows and held-out rows, read from one labelled copy."""
-    labelled = label_splits(df, weights, seed, "_part")
+    labelled = label_splits(df, weights, seed, "_part", ["sample_id"])
     return labelled.where("_part = 0").drop("_part"), labelled.where("_part = 1").drop("_part")

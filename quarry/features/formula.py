@@ -31,7 +31,7 @@ def formula_features(df: DataFrame, formula: str, keep: list[str], *, as_array:
 def drop_null_rows(df: DataFrame, column: str) -> DataFrame:
     """Drop rows whose ``column`` is null, logging how many were dropped."""
     dropped = df.where(F.col(column).isNull()).count()
-    log.info("excluded %d rows with a null %s", dropped, column)
+    log.warning("excluded %d rows with a null %s", dropped, column)
     return df.where(F.col(column).isNotNull())
 
 

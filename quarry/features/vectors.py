@@ -30,7 +30,7 @@ def assemble(df: DataFrame, inputs: list[str], output: str) -> DataFrame:
     for c in inputs:
         any_null = any_null | F.col(c).isNull()
     skipped = df.where(any_null).count()
-    log.info("assembly skipped for %d rows with a null input", skipped)
+    log.warning("assembly skipped for %d rows with a null input", skipped)
     return assembled.withColumn(output, F.when(~any_null, vector_to_array("_vec"))).drop("_vec")
 
 

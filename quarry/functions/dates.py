@@ -41,8 +41,14 @@ def parse_date(text: Column, pattern: str | None = None) -> Column:
 
 
 def parse_timestamp(text: Column, pattern: str) -> Column:
-    """Parse a zone-less timestamp, null when the text does not match."""
-    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    """Parse a zone-less timestamp, null when the text does not match.
+
+    The text is read as UTC and its seconds are counted from a zone-less epoch, so a clock time
+    that the session's zone skips in spring stays as written.
+    """
+    moment = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(pattern + " X"))
+    seconds = F.make_dt_interval(secs=moment.cast("bigint").cast("decimal(18,6)"))
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + seconds
 
 
 # Pattern of unpadded US date-times in exports, e.g. 9/24/2024 11:54.

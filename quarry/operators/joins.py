@@ -35,15 +35,3 @@ def has_match_flag(left: DataFrame, left_key: str, right: DataFrame, right_key:
     keys = right.where(F.col(right_key).isNotNull()).select(F.col(right_key).alias("_match_key")).distinct()
     joined = left.join(keys, left[left_key] == keys["_match_key"], "left")
     return joined.select(*[left[c] for c in left.columns], F.col("_match_key").isNotNull().alias(flag))
-
-
-def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even when
-    it fails; a larger table raises instead of being shipped to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"refusing to broadcast a table of more than {max_rows} rows")
-    return F.broadcast(df)

@@ -133,19 +133,13 @@ def approx_distinct_counts(df: DataFrame, column: str, rsds: Sequence[float], na
     )
 
 
-def contingency_table(df: DataFrame, row: str, column: str, max_columns: int = 1_000) -> DataFrame:
+def contingency_table(df: DataFrame, row: str, column: str) -> DataFrame:
     """Counts of (row value, column value); nulls shown as 'null', empty cells 0.
 
-    Column values are found with a distributed distinct whose size is checked
-    before it reaches the driver; the table itself is a grouped pivot.
+    ``column`` should hold classes: each of its values becomes a column of the result.
     """
-    values = (
-        df.select(F.coalesce(F.col(column).cast("string"), F.lit("null")).alias("_c"))
-        .distinct().orderBy("_c").limit(max_columns + 1).collect()
-    )
-    if len(values) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct values in {column}")
-    labels = [r[0] for r in values]
+    values = df.select(F.coalesce(F.col(column).cast("string"), F.lit("null")).alias("_c")).distinct()
+    labels = [r[0] for r in values.orderBy("_c").collect()]
     keyed = df.select(
         F.coalesce(F.col(row).cast("string"), F.lit("null")).alias(f"{row}_{column}"),
         F.coalesce(F.col(column).cast("string"), F.lit("null")).alias("_c"),

@@ -48,6 +48,21 @@ GROUP BY book_id
 """
 
 
+# Letters with their combining marks; one apostrophe between two letters belongs to the word.
+BOOK_WORD = r"(?:\p{L}\p{M}*+)++(?:['\u2019](?:\p{L}\p{M}*+)++)*+"
+
+
+def book_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lower-case word with its occurrences and the lines and books that hold it."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(BOOK_WORD), F.lit(0))
+    marked = F.transform("words", lambda w, i: F.struct(w.alias("word"), (F.array_position("words", w) == i + 1).alias("first")))
+    words = book_lines(spark, tables_dir).select("book_id", found.alias("words")).select("book_id", F.inline(marked))
+    by_book = words.groupBy("word", "book_id").agg(F.count("*").alias("n"), F.count_if(F.col("first")).alias("in_lines"))
+    return by_book.groupBy("word").agg(
+        F.sum("n").alias("occurrences"), F.sum("in_lines").alias("line_count"), F.count("book_id").alias("book_count")
+    )
+
+
 def load_book_files(spark: SparkSession, root: str) -> DataFrame:
     """All text files under ``root``, one row per physical line, with the file it came from."""
     return files.read_text_lines(spark, root)

@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import array_membership_join, broadcast_checked, has_match_flag
+from quarry.operators.joins import array_membership_join, has_match_flag
 from quarry.session import read_table
 
-# Largest programme lookup the cross join will broadcast.
-MAX_PROGRAM_ROWS = 10_000
-
 PAIR_COLUMNS = ["learner_id", "name", "graduate_program", "spark_status", "program_id", "degree", "department", "school"]
 
 
@@ -33,9 +30,20 @@ def _renamed(learners: DataFrame, programs: DataFrame) -> tuple[DataFrame, DataF
 
 
 def program_join(learners: DataFrame, programs: DataFrame, how: str) -> DataFrame:
-    """Join on graduate_program = programs.id, keeping both key columns."""
+    """Join on graduate_program = programs.id, keeping both key columns.
+
+    Spark cannot split a popular programme's learners in a right or full join.  These are put
+    together from an inner or left join, which it can split, and the programmes without
+    learners, found with one row per programme id.
+    """
     l, p = _renamed(learners, programs)
-    return l.join(p, l["graduate_program"] == p["program_id"], how).select(*PAIR_COLUMNS)
+    same = l["graduate_program"] == p["program_id"]
+    joined = l.join(p, same, {"right": "inner", "full": "left"}.get(how, how)).select(*PAIR_COLUMNS)
+    if how not in ("right", "full"):
+        return joined
+    studied = learners.select(F.col("graduate_program").alias("_studied")).distinct()
+    alone = p.join(studied, F.col("program_id") == F.col("_studied"), "left_anti")
+    return joined.unionByName(alone, allowMissingColumns=True)
 
 
 def _joined(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
@@ -98,12 +106,11 @@ def learner_program_natural(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learner_program_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every learner paired with every programme row.
 
-    The output is learners x programmes by definition.  ``programs`` is a fixed
-    lookup of a dozen rows; its size is checked, then it is broadcast and the
-    learners stream past it, so the learner side is never replicated.
+    The output is learners x programmes by definition.  ``programs`` is a fixed lookup of a
+    dozen rows, which Spark broadcasts by its size.
     """
     l, p = _renamed(_learners(spark, tables_dir), _programs(spark, tables_dir))
-    return l.select("learner_id", "name", "graduate_program").crossJoin(broadcast_checked(p, MAX_PROGRAM_ROWS)).select(
+    return l.select("learner_id", "name", "graduate_program").crossJoin(p).select(
         "learner_id", "name", "graduate_program", "program_id", "degree", "department", "school"
     )
 

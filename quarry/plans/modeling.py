@@ -86,7 +86,7 @@ def describe_parts(df: DataFrame, part: str, columns: list[str]) -> DataFrame:
 
 def ml_train_test_describe(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Seeded 70/30 split of the samples and a description of each part."""
-    labelled = label_splits(samples(spark, tables_dir), [0.7, 0.3], seed, "_part")
+    labelled = label_splits(samples(spark, tables_dir), [0.7, 0.3], seed, "_part", ["sample_id"])
     named = labelled.withColumn("split", F.when(F.col("_part") == 0, "train").otherwise("test"))
     return describe_parts(named, "split", ["value1", "value2"])
 

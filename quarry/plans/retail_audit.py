@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_checked
 from quarry.plans.retail_sales import line_cost, lines
 from quarry.sources.tables import declared_table, key_range
 
@@ -22,7 +21,8 @@ def invoice_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     issued = (
         lines(spark, tables_dir)
         .where(F.col("invoice_no").rlike(DIGITS))
-        .select(F.col("invoice_no").cast("long").alias("n"))
+        .select(F.col("invoice_no").try_cast("long").alias("n"))
+        .where("n is not null")
         .distinct()
     )
     bounds = issued.agg(F.min("n").alias("lo"), F.max("n").alias("hi")).first()
@@ -55,7 +55,7 @@ def service_code_summary(spark: SparkSession, tables_dir: str, codes: list[tuple
     pairs = codes or SERVICE_CODES
     lookup = declared_table(spark, pairs, "stock_code string, charge string")
     df = lines(spark, tables_dir).where(F.col("stock_code").isin([c for c, _ in pairs]))
-    joined = df.join(broadcast_checked(lookup, 10_000), "stock_code")
+    joined = df.join(lookup, "stock_code")
     return joined.groupBy("charge", "stock_code").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("total_quantity"),

@@ -51,10 +51,14 @@ def load_daily_files(spark: SparkSession, root: str, view: str = "retail_daily")
     scan, with a header and inferred types, and register it as a view.
 
     Types are then pinned to the invoice-line schema: inference may pick int for
-    customer ids or a zoned timestamp, and invoice numbers stay text because of
+    customer ids, and invoice numbers stay text because of
     cancellation prefixes.
     """
-    raw = files.read_csv(spark, f"{root}/file_date=*/*.csv", infer_schema=True, basePath=root)
+    found = f"{root}/file_date=*/*.csv"
+    clock = spark.newSession()
+    clock.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
+    inferred = files.read_csv(clock, found, infer_schema=True, basePath=root).schema
+    raw = files.read_csv(spark, found, inferred, basePath=root)
     typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in RETAIL_TYPES.items()])
     typed.createOrReplaceTempView(view)
     return spark.table(view)

@@ -22,10 +22,6 @@ LINE_COLUMNS = [
     "unit_price", "customer_id", "country", "file_date",
 ]
 
-# Pivot columns above this count are refused rather than silently cut.
-MAX_PIVOT_COLUMNS = 10_000
-
-
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "retail_lines")
 
@@ -292,24 +288,17 @@ GROUP BY CUBE (s.last_name, r.invoice_no)
 """
 
 
-def stock_last_name_pivot(spark: SparkSession, tables_dir: str, last_names: list[str] | None = None) -> DataFrame:
-    """Per stock code, one column of summed quantity per customer last name.
+def stock_last_name_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock code, a map from customer last name to summed quantity.
 
-    Empty cells are null.  Pass ``last_names`` to fix the columns; otherwise they
-    are the distinct last names of the customer master (a small dimension), whose
-    number is checked before the list reaches the driver.  Quantities are summed
-    per (stock code, customer) before the names are joined.
+    A map holds any number of names, also names that differ only in case.  Quantities are
+    summed per (stock code, customer) before the names are joined.
     """
-    people = shoppers(spark, tables_dir)
+    people = shoppers(spark, tables_dir).withColumn("last_name", F.coalesce("last_name", F.lit("")))
     per = _per_customer(lines(spark, tables_dir), ["stock_code"], F.sum("quantity").alias("q"))
     by_name = _with_last_name(per, people).groupBy("stock_code", "last_name").agg(F.sum("q").cast("long").alias("q"))
-    if last_names is None:
-        found = people.select("last_name").distinct().orderBy("last_name").limit(MAX_PIVOT_COLUMNS + 1).collect()
-        if len(found) > MAX_PIVOT_COLUMNS:
-            raise ValueError(f"more than {MAX_PIVOT_COLUMNS} last names; pass the columns wanted")
-        last_names = [r[0] for r in found]
-    # One row per (stock code, last name) remains, so the sum only places each value.
-    return by_name.groupBy("stock_code").pivot("last_name", last_names).agg(F.sum("q"))
+    cells = F.array_sort(F.collect_list(F.struct("last_name", "q")))
+    return by_name.groupBy("stock_code").agg(F.map_from_entries(cells).alias("quantity_by_last_name"))
 
 
 # ---------------------------------------------------------------- top-k

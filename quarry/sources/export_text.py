@@ -9,9 +9,11 @@ Python.  Lines failing any rule are kept, unparsed, for a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import US_DATETIME, parse_timestamp
+
 # Header line of every export file.
 EXPORT_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -24,41 +26,37 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _US_DATETIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-_QUOTED = r'"([^"]|"")*"'
-
-
-def field_count(line: Column) -> Column:
-    """Number of CSV fields: commas outside double-quoted sections, plus one."""
-    bare = F.regexp_replace(line, _QUOTED, "")
-    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
+# One field: quoted, with doubled quotes inside, or unquoted; only a quote at the start opens a quoted one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_LINE = rf"^{_FIELD}(?:,{_FIELD}){{7}}$"
 
 
 def parse_export_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Parse every non-empty, non-header line; adds typed columns and ``is_valid``.
+    """Parse every non-empty, non-header line; adds typed columns, ``reason`` and ``is_valid``.
 
-    Valid lines have exactly 8 fields; non-empty invoice number, stock code and
-    country; an integer quantity; a decimal unit price; a real M/d/yyyy H:mm
-    date-time; and an empty or integral customer id.  Text is kept as written.
+    ``reason`` names the first rule that a line breaks, else null: field_count (8 fields, quoted
+    ones closed at their end), quantity (a 32-bit integer), price (a decimal number), date (a
+    real M/d/yyyy H:mm), customer_id (empty or an integral 64-bit number) and missing_text (no
+    invoice number, stock code or country).  Text is kept as written.
     """
     data = lines.where((F.col(line) != "") & (F.col(line) != EXPORT_HEADER))
     parsed = data.select("*", F.from_csv(F.col(line), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p")).select(
-        *data.columns, "_p.*", field_count(F.col(line)).alias("_fields")
+        *data.columns, "_p.*", F.col(line).rlike(_LINE).alias("_whole")
     )
     quantity = F.when(F.col("f_quantity").rlike(_INTEGER), F.col("f_quantity").try_cast("int"))
     price = F.when(F.col("f_price").rlike(_DECIMAL), F.col("f_price").try_cast("double"))
-    stamp = F.when(
-        F.col("f_date").rlike(_US_DATETIME),
-        F.try_to_timestamp(F.col("f_date"), F.lit("M/d/yyyy H:mm")).cast("timestamp_ntz"),
-    )
-    customer_number = F.when(F.col("f_customer").rlike(_NUMBER), F.col("f_customer").try_cast("double"))
-    customer_ok = F.col("f_customer").isNull() | (
-        customer_number.isNotNull() & (customer_number == F.floor(customer_number))
-    )
-    non_empty = [F.coalesce(F.length(F.col(f)) > 0, F.lit(False)) for f in ("f_invoice", "f_stock", "f_country")]
-    valid = (
-        (F.col("_fields") == 8)
-        & non_empty[0] & non_empty[1] & non_empty[2]
-        & quantity.isNotNull() & price.isNotNull() & stamp.isNotNull() & customer_ok
+    stamp = F.when(F.col("f_date").rlike(_US_DATETIME), parse_timestamp(F.col("f_date"), US_DATETIME))
+    number = F.when(F.col("f_customer").rlike(_NUMBER), F.col("f_customer").try_cast("decimal(38,10)"))
+    customer = F.when(number == F.floor(number), number.try_cast("bigint"))
+    no_customer = F.coalesce(F.col("f_customer"), F.lit("")) == ""
+    empty = [F.coalesce(F.col(f), F.lit("")) == "" for f in ("f_invoice", "f_stock", "f_country")]
+    reason = (
+        F.when(~F.col("_whole"), "field_count")
+        .when(quantity.isNull(), "quantity")
+        .when(price.isNull(), "price")
+        .when(stamp.isNull(), "date")
+        .when(customer.isNull() & ~no_customer, "customer_id")
+        .when(empty[0] | empty[1] | empty[2], "missing_text")
     )
     return parsed.select(
         *data.columns,
@@ -68,9 +66,10 @@ def parse_export_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         quantity.alias("quantity"),
         stamp.alias("invoice_date"),
         price.alias("unit_price"),
-        customer_number.cast("long").alias("customer_id"),
+        customer.alias("customer_id"),
         F.col("f_country").alias("country"),
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+        reason.alias("reason"),
+        reason.isNull().alias("is_valid"),
     )
 
 

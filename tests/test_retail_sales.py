@@ -61,17 +61,14 @@ def test_cube_total_equals_plain_total(spark, tables):
     assert (total.sum_quantity, total.min_quantity, total.max_quantity) == (plain.s, plain.mn, plain.mx)
 
 
-def test_pivot_cells_equal_grouped_sums(spark, tables):
-    pivot = S.stock_last_name_pivot(spark, tables)
-    names = [c for c in pivot.columns if c != "stock_code"]
-    assert names
-    row = pivot.where(F.col(names[0]).isNotNull()).first()
+def test_pivot_cells_equal_grouped_sums(spark, tables, tmp_path):
+    S.stock_last_name_pivot(spark, tables).write.parquet(str(tmp_path / "pivot"))
+    row = spark.read.parquet(str(tmp_path / "pivot")).orderBy("stock_code").first()
     want = (
         S.lines(spark, tables).join(S.shoppers(spark, tables), F.col("customer_id") == F.col("id"))
-        .where((F.col("stock_code") == row.stock_code) & (F.col("last_name") == names[0]))
-        .agg(F.sum("quantity")).first()[0]
+        .where(F.col("stock_code") == row.stock_code).groupBy("last_name").agg(F.sum("quantity").alias("q")).collect()
     )
-    assert row[names[0]] == want
+    assert row.quantity_by_last_name == {r.last_name: r.q for r in want}
 
 
 def test_line_counts_add_up_per_invoice(spark, tables):
