@@ -89,10 +89,11 @@ def test_export_job_stores_valid_rows_and_quarantine(spark, data_root, folder):
 
 
 def test_field_count_respects_quotes(spark):
-    # Made-up export lines with quoted commas and doubled quotes.
-    df = spark.createDataFrame([('a,"b,c",d',), ('"x ""y"", z",1',), ("a;b;c",), ("",)], "line string")
-    got = [r[0] for r in df.select(export_text.field_count(F.col("line"))).collect()]
-    assert got == [3, 2, 1, 1]
+    # Made-up export lines with quoted commas and doubled quotes; the first two have eight fields.
+    lines = ['a,"b,c",d,1,2,3,4,5', '"x ""y"", z",1,2,3,4,5,6,7', "a;b;c", 'a,"b,c",d', '"a"b,1,2,3,4,5,6,7', "1,2,3,4,5,6,7,8,9"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    wrong = export_text.parse_export_lines(df).where("reason = 'field_count'").collect()
+    assert sorted(r.i for r in wrong) == [2, 3, 4, 5]
 
 
 def test_date_texts_parse_by_pattern(spark):
