@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,23 @@ from quarry.llm.texts import blocks, split_words
 
 PIECES = 4
 WINDOWS = 128
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+ENCODED_BYTES = 8 << 20
+
+# Stands between words that are encoded together.
+MARK = "\x01"
+TOGETHER = 200
+
+# A letter followed by punctuation, between which no token can lie.
+WORD_END = r"([A-Za-z])([!-/:-@\[-`{-~])"
 
 
 class WordEncoder:
     """Token ids of texts, one distinct word at a time.
 
-    Fits tokenizers that drop white space and never join characters across it; then a
-    text's ids are those of its words in order.  Frequent words are remembered.
+    Fits tokenizers that drop white space and never join characters across it, nor a letter
+    with the punctuation after it; then a text's ids are those of its words in order.  Words
+    are remembered, and when there are too many, only those still in use.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,19 +57,30 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        named = self.tokenizer.get_added_tokens_decoder().values()
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
+        self.special = "|".join(re.escape(token.content) for token in named)
         self.known: dict[str, list[int]] = {}
 
     def words(self, words: list[str]) -> list[list[int]]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in encoded), strict=True))
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        plain = [w for w in new if MARK not in w]
+        runs = [f" {MARK} ".join([*plain[i : i + TOGETHER], ""]) for i in range(0, len(plain), TOGETHER)]
+        encoded = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        ids = list(chain.from_iterable(e.ids for e in encoded))
+        stops = np.flatnonzero(np.array(ids, np.int64) == self.mark).tolist()
+        self.known.update((w, ids[a + 1 : b]) for w, a, b in zip(plain, [-1, *stops][:-1], stops, strict=True))
+        for w in new:
+            if MARK in w:
+                self.known[w] = self.tokenizer.encode(w, add_special_tokens=False).ids
         return [self.known[w] for w in words]
 
     def texts(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by `end`, and where each text starts and the last ends."""
-        words = split_words(texts)
+        whole = pc.match_substring_regex(texts, self.special, ignore_case=True)
+        words = split_words(pc.if_else(whole, texts, pc.replace_substring_regex(texts, WORD_END, r"\1 \2")))
         codes, distinct = words.coded()
         ids = [*self.words(distinct.to_pylist()), [end]]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -151,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, with_
     @F.arrow_udf(f"array<struct<{piece}>>")
     def cut(texts: pa.Array) -> pa.Array:
         rows, ends, kept = [], [0], []
-        for block in blocks(texts):
+        for block in blocks(texts, ENCODED_BYTES):
             ids, bounds = encoder(tokenizer).texts(block, end)
             for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
                 cuts = cut_points(b - a, capacity)

@@ -85,6 +85,19 @@ def test_bit_planes_find_exactly_the_near_fingerprints(radius):
         assert planes.near(probe, radius, planes.all) == want
 
 
+def test_words_encoded_in_runs_give_the_ids_of_whole_texts():
+    # Made up for the test: names of special tokens, control characters and marks beside punctuation.
+    texts = [
+        "it's a.b 'S x.'s A.", "a<|endoftext|>b <|ENDOFTEXT|> c<|startoftext|>.", "don't!'re we're.", "",
+        "x\u0301. \xe9\u2019. e.\u0338", "a_b-c 3.14 K.9 (a)b[c]d{e}~f`g^h", "\x00a\x01.b\x1c .c \x01", "\u0130. J\u030c. \xa0",
+    ]
+    coder = packing.encoder(tokenizer_path())
+    for _ in range(2):
+        ids, bounds = coder.texts(pa.array(texts), 1)
+        for text, a, b in zip(texts, bounds, bounds[1:], strict=False):
+            assert ids[a:b].tolist() == [*coder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_packed_pieces_give_back_every_token(docs, rows):
     from tokenizers import Tokenizer
 
