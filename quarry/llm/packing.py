@@ -20,7 +20,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ from quarry.llm.texts import blocks, split_words
 PIECES = 4
 WINDOWS = 128
 REMEMBERED = 400_000
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 # Stands between words that are encoded together.
 MARK = "\x01"
@@ -58,23 +57,26 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         named = self.tokenizer.get_added_tokens_decoder().values()
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
+        self.mark = self.encode(MARK)[-1]
         self.special = "|".join(re.escape(token.content) for token in named)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def words(self, words: list[str]) -> list[list[int]]:
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The 32-bit ids of each word."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {w: self.known[w] for w in words if w in self.known}
         plain = [w for w in new if MARK not in w]
-        runs = [f" {MARK} ".join([*plain[i : i + TOGETHER], ""]) for i in range(0, len(plain), TOGETHER)]
-        encoded = self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)
-        ids = list(chain.from_iterable(e.ids for e in encoded))
-        stops = np.flatnonzero(np.array(ids, np.int64) == self.mark).tolist()
-        self.known.update((w, ids[a + 1 : b]) for w, a, b in zip(plain, [-1, *stops][:-1], stops, strict=True))
-        for w in new:
-            if MARK in w:
-                self.known[w] = self.tokenizer.encode(w, add_special_tokens=False).ids
+        for i in range(0, len(plain), TOGETHER):
+            run = plain[i : i + TOGETHER]
+            ids = self.encode(f" {MARK} ".join([*run, ""]))
+            stops = (4 * np.flatnonzero(ids == self.mark)).tolist()
+            raw = ids.tobytes()
+            self.known.update((w, raw[a + 4 : b]) for w, a, b in zip(run, [-4, *stops[:-1]], stops, strict=True))
+        self.known.update((w, self.encode(w).tobytes()) for w in new if MARK in w)
         return [self.known[w] for w in words]
 
     def texts(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,9 +84,9 @@ class WordEncoder:
         whole = pc.match_substring_regex(texts, self.special, ignore_case=True)
         words = split_words(pc.if_else(whole, texts, pc.replace_substring_regex(texts, WORD_END, r"\1 \2")))
         codes, distinct = words.coded()
-        ids = [*self.words(distinct.to_pylist()), [end]]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum())
+        ids = [*self.words(distinct.to_pylist()), np.uint32(end).tobytes()]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         codes = np.insert(codes, words.bounds[1:], len(ids) - 1)
         n = counts[codes]
         stop = np.cumsum(n)
