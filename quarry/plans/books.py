@@ -104,8 +104,14 @@ def line_features(df: DataFrame) -> DataFrame:
 
 
 def book_line_features(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Line features written as CSV (nested values as bracketed text), overwriting."""
-    features = line_features(book_lines(spark, tables_dir))
+    """Line features written as CSV (nested values as bracketed text), overwriting.
+
+    They are computed once, into a typed copy that feeds both the CSV and the result.
+    """
+    computed = line_features(book_lines(spark, tables_dir))
+    typed = run_folder(spark, "book-features-typed")
+    computed.write.parquet(typed)
+    features = spark.read.schema(computed.schema).parquet(typed)
     path = out_path or run_folder(spark, "book-features")
     files.write_csv(files.nested_as_text(features, ["tokens", "features", "scaled"]), path, mode="overwrite")
     return features
