@@ -12,19 +12,29 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.files import CSV_READ_OPTIONS
+
 
 def load_table(
     spark: SparkSession,
     path: str | list[str],
-    fmt: str = "parquet",
+    fmt: str = "csv",
     *,
+    header: bool = True,
+    infer_types: bool = True,
     schema: str | None = None,
     view: str | None = None,
     cache: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Load ``path`` in format ``fmt``; optionally register ``view`` and cache."""
-    reader = spark.read.format(fmt).options(**options)
+    """Load ``path`` in format ``fmt``; optionally register ``view`` and cache.
+
+    ``header`` and ``infer_types`` apply to CSV; a declared ``schema`` replaces inference.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS).options(header=header, inferSchema=infer_types and schema is None)
+    reader = reader.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)

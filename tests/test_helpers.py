@@ -37,7 +37,7 @@ def test_declared_table_and_ratio(spark):
 
 
 def test_load_table_registers_view(spark, tables):
-    load_table(spark, f"{tables}/route_counts.parquet", view="routes_view", cache=True)
+    load_table(spark, f"{tables}/route_counts.parquet", "parquet", view="routes_view", cache=True)
     assert spark.sql("SELECT COUNT(*) FROM routes_view").first()[0] > 0
 
 
