@@ -80,22 +80,29 @@ def _finish_times(queued: DataFrame, slices: DataFrame) -> DataFrame:
 
 
 def _last_taken(timed: DataFrame, documents: int, budget: int) -> Column:
-    """The finish time and turn at which the budget is used up."""
+    """The finish time and turn of the last offer that fits the budget.
+
+    If the first offer of the part where the budget runs out is too large for what is left, that
+    is the last offer of the parts before.
+    """
     time = F.col("time")
     offers = timed.select("size", "turn", F.explode("finish").alias("time")).withColumn(
         "part", F.floor(time / (time + 1) * F.lit(math.ceil(math.sqrt(documents))))
     )
     parts = _running(offers.groupBy("part").agg(F.sum("size").alias("amount")), [], "part")
     reached = parts.where(F.col("before") <= budget).orderBy(F.desc("part")).first()
+    latest = F.max(F.struct("time", "turn")).alias("last")
     running = F.sum("size").over(Window.orderBy("time", "turn").rowsBetween(Window.unboundedPreceding, 0))
     last = (
         offers.where(F.col("part") == reached["part"])
         .withColumn("total", running + reached["before"])
         .where(F.col("total") <= budget)
-        .agg(F.max(F.struct("time", "turn")).alias("last"))
+        .agg(latest)
         .first()["last"]
     )
-    return F.struct(F.lit(last["time"]), F.lit(last["turn"])) if last else F.struct(F.lit(0.0), F.lit(0))
+    if last is None:
+        last = offers.where(F.col("part") < reached["part"]).agg(latest).first()["last"]
+    return F.struct(F.lit(last["time"]), F.lit(last["turn"]).cast("bigint"))
 
 
 class Mix:

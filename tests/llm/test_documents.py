@@ -178,6 +178,16 @@ def test_mix_comes_near_the_targets_and_repeats_nothing_too_often(spark):
     assert sum(len(r.text.split()) for r in written.collect()) == found.taken.sum()
 
 
+@pytest.mark.parametrize(("sources", "taken"), [([(1, 10)] * 9, [0, 10, 20] * 3), ([(2, 3), (2, 2)], [3, 6])])
+def test_mix_takes_all_that_fits_before_a_document_that_does_not(spark, sources, taken):
+    data = [(100 * s + i, "w " * size, f"s{s}") for s, (count, size) in enumerate(sources) for i in range(count)]
+    docs = spark.createDataFrame(data, "doc_id int, text string, source string")
+    mix = mixing.Mix(docs)
+    found = mix.sizes().groupBy("source").sum("taken").orderBy("source").collect()
+    assert [r[1] for r in found] == taken
+    assert mix.documents(docs).count() == sum(t // size for t, (_, size) in zip(taken, sources, strict=True))
+
+
 def test_lattice_sums_over_all_segmentations():
     inside, final = dict(a=0.1, b=0.15, ab=0.1, ba=0.05), dict(a=0.2, b=0.1, ab=0.2, ba=0.1)
     lattice = likelihood.Lattice([p.encode() for p in inside], *(np.array([*x.values()]) for x in (inside, final)))
