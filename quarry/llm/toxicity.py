@@ -4,7 +4,8 @@ Documents are compared by the exact cosine of their TF-IDF vectors over telling
 and word beginnings that labelled toxic documents use significantly more often than others.
 The labelled documents' vectors lie in an inverted index cut into blocks.  The largest weight
 of a term in a block bounds every similarity there, so blocks are visited from the highest
-bound down until no later one can hold a closer neighbour.  The neighbours vote with their
+bound down until no later one can hold a closer neighbour; if the first few don't settle it, all
+documents are compared at once.  The neighbours vote with their
 similarity; the share of toxic votes is turned into a probability by how labelled documents
 fared when they were scored without themselves.
 
@@ -33,10 +34,10 @@ from quarry.llm.storage import stored
 from quarry.llm.texts import blocks, split_words
 
 LABELLED = 20_000
-TERMS = 100
 SIGNIFICANCE = 15.0
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
 SAME = 1e-6
 PREFIXES = (4, 5)
 THRESHOLD = 0.3
@@ -91,7 +92,7 @@ def _association(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """The terms most typical of toxic documents in sample (text, toxic), TERMS at most."""
+    """All terms that are significantly typical of toxic documents in sample (text, toxic)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +115,7 @@ def telling_terms(sample: DataFrame) -> list[str]:
         return pa.array(_association(toxic.to_numpy(), other.to_numpy(), totals[1], totals[0]))
 
     counted = used.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic > 1")
-    rated = counted.select("term", association("toxic", "other").alias("value")).where(F.col("value") >= SIGNIFICANCE)
-    return sorted(row["term"] for row in rated.orderBy(F.desc("value"), "term").limit(TERMS).collect())
+    return sorted(row["term"] for row in counted.where(association("toxic", "other") >= SIGNIFICANCE).collect())
 
 
 def term_weights(docs: DataFrame, terms: list[str]) -> np.ndarray:
@@ -165,14 +165,34 @@ class BlockMaxIndex:
                 places.append(inside)
                 values.append(value)
         self.postings = [{b: (np.array(p), np.array(v)) for b, (p, v) in of.items()} for of in postings]
+        self.whole = [
+            (np.concatenate([p + b * BLOCK for b, (p, _) in of.items()]), np.concatenate([v for _, v in of.values()])) if of else None
+            for of in self.postings
+        ]
+
+    def _nearest_of_all(self, terms: np.ndarray, values: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
+        near = np.zeros(len(self.order))
+        for term, value in zip(terms.tolist(), values.tolist(), strict=True):
+            if self.whole[term]:
+                at, weights = self.whole[term]
+                near[at] += value * weights
+        if without >= 0:
+            near[without] = 0
+        least = np.partition(near, -k)[-k] - SAME if len(near) > k else 0
+        places = np.flatnonzero((near > 0) & (near >= least))
+        found = near[places].round(9)
+        best = np.lexsort((places, -found))[:k]
+        return places[best], found[best]
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest documents, `without` one of them."""
         bounds = values @ self.bounds[terms]
         places, found = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
+        for visited, block in enumerate(np.argsort(-bounds, kind="stable").tolist()):
             if bounds[block] <= 0 or (len(found) == k and bounds[block] <= found[-1] + SAME):
                 break
+            if visited == FIRST_BLOCKS:
+                return self._nearest_of_all(terms, values, k, without)
             near = np.zeros(BLOCK)
             for term, value in zip(terms.tolist(), values.tolist(), strict=True):
                 if block in self.postings[term]:

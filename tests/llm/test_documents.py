@@ -245,6 +245,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in unlabelled.collect()} == {0.0}
 
 
+def test_toxicity_knows_a_wide_vocabulary(spark):
+    rng = random.Random(2)
+    words = [f"q{a}{b}kzz" for a in "abcdefg" for b in "hijklmno"][:50]
+    data = [(i, some_text(rng, 40) + (words[i // 8] if i < 400 else "")) for i in range(2000)]
+    docs = spark.createDataFrame(data, "doc_id int, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 400) toxic")
+    found = toxicity.score_toxicity(docs, labels, F.col("doc_id") % 4 == 2).where("held_out").collect()
+    assert len(found) == 500 and all(r.predicted == (r.doc_id < 400) for r in found)
+
+
 def test_empty_tables_give_empty_results(nothing):
     results = [
         simhash.near_duplicate_documents(nothing), simhash.keep_one_of_each(nothing), packing.pack_documents(nothing, tokenizer_path()),
