@@ -25,6 +25,8 @@ MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 
 MIN_REPEAT = 16
+#: Shorter repeats count from 2**SHORT words on, but without their first occurrence, so that one repeated line does little.
+SHORT = 3
 MAX_COVERED = 0.3
 MAX_LONGEST = 100
 
@@ -58,12 +60,19 @@ def sorted_suffixes(codes: np.ndarray, owners: np.ndarray, ends: np.ndarray) ->
     return suffixes, levels
 
 
-def longest_repeats(codes: np.ndarray, owners: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For every position, how many words from there on also stand elsewhere in its sequence."""
-    longest = np.zeros(len(codes), np.int64)
+def longest_repeats(codes: np.ndarray, owners: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position, how many words from there on also stand elsewhere in its sequence.
+
+    Also returns whether the next 2**SHORT words stand earlier in it.
+    """
+    longest, again = np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
     suffixes, levels = sorted_suffixes(codes, owners, ends)
     if len(levels) < 2:
-        return longest
+        return longest, again
+    if len(levels) > SHORT:
+        places, first = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        first[levels[SHORT][::-1]] = places[::-1]
+        again = first[levels[SHORT]] < places
     one, other = suffixes[:-1], suffixes[1:]
     alike = levels[1][one] == levels[1][other]
     one, other = one[alike], other[alike]
@@ -75,7 +84,7 @@ def longest_repeats(codes: np.ndarray, owners: np.ndarray, ends: np.ndarray) ->
         common += (inside & (levels[k][a] == levels[k][b])).astype(np.int64) << k
     np.maximum.at(longest, one, common)
     np.maximum.at(longest, other, common)
-    return longest
+    return longest, again
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
@@ -100,29 +109,36 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def measures(texts: pa.Array, min_repeat: int) -> dict[str, np.ndarray]:
-    """Counts for each text; repeats of fewer than min_repeat words don't count as passages."""
+    """Counts for each text; repeats of fewer than min_repeat words don't count as passages.
+
+    n_copied_words counts the words in passages and in later occurrences of shorter repeats.
+    """
     data, offsets = text_bytes(texts)
     words = split_words(texts)
     codes, _ = words.coded()
     counts = np.diff(words.bounds)
     ends = np.repeat(words.bounds[1:], counts)
-    repeats = longest_repeats(codes.astype(np.int64), words.owners(), ends)
+    repeats, again = longest_repeats(codes.astype(np.int64), words.owners(), ends)
     windows, passages = np.flatnonzero(repeats >= WINDOW), np.flatnonzero(repeats >= min_repeat)
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, words.owners()[passages], repeats[passages])
-    n = len(codes)
+    n, copies = len(codes), np.flatnonzero(again)
+    in_passages = covered(passages, repeats[passages], n)
     return {
         "n_words": counts,
         "word_chars": _sums(~SPACE[data] & ((data & 0xC0) != 0x80), offsets),
         "n_symbols": _sums(SYMBOLS[data], offsets),
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": _sums(covered(windows, np.full(len(windows), WINDOW), n), words.bounds),
-        "n_passage_words": _sums(covered(passages, repeats[passages], n), words.bounds),
+        "n_passage_words": _sums(in_passages, words.bounds),
         "longest_repeat": longest,
+        "n_copied_words": _sums(in_passages | covered(copies, np.full(len(copies), 2**SHORT), n), words.bounds),
     }
 
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_passage_words", "longest_repeat"]
+MEASURES = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_passage_words", "longest_repeat", "n_copied_words",
+]
 
 
 def quality_rules(
@@ -134,8 +150,9 @@ def quality_rules(
     """Add the struct column `rules` to documents: the counts, base_failed and kept.
 
     base_failed marks fewer than 50 words, or over half of the words in repeated three-word
-    windows.  Of the others, a document is kept if repeats of min_repeat words or more cover
-    at most max_covered of its words and none is longer than max_longest words.
+    windows.  Of the others, a document is kept if repeats of min_repeat words or more, and the
+    later occurrences of shorter ones, cover at most max_covered of its words and none is longer
+    than max_longest words.
     """
 
     @F.arrow_udf(f"struct<{','.join(f'{name}:bigint' for name in MEASURES)}>")
@@ -146,7 +163,7 @@ def quality_rules(
 
     count = lambda name: F.col(f"rules.{name}")
     failed = (count("n_words") < MIN_WORDS) | (count("n_repeat_words") > MAX_REPEAT_SHARE * count("n_words"))
-    fine = (count("n_passage_words") <= max_covered * count("n_words")) & (count("longest_repeat") <= max_longest)
+    fine = (count("n_copied_words") <= max_covered * count("n_words")) & (count("longest_repeat") <= max_longest)
     return docs.withColumn("rules", measured("text")).withColumn(
         "rules", F.col("rules").withField("base_failed", failed).withField("kept", ~failed & fine)
     )

@@ -119,11 +119,13 @@ def test_packed_pieces_give_back_every_token(docs, rows):
     assert sum(r.length for r in packed) > 0.9 * 256 * len(sequences)
 
 
-def test_quality_measures_equal_brute_force():
+@pytest.mark.parametrize("least", [4, 16])
+def test_quality_measures_equal_brute_force(least):
     rng = random.Random(3)
     texts = ["", "a", "a a a a a a", "x\n\nx\n  \n x"]
     texts += ["".join(rng.choice(["a", "b", "é c", "# ", "\n", " "]) for _ in range(rng.randint(0, 60))) for _ in range(80)]
-    found = repetition.measures(pa.array(texts), 4)
+    texts += ["a b c d e f g h i x a b c d e f g h i y b c d e f g h i j", "a " * 30]
+    found = repetition.measures(pa.array(texts), least)
     for row, text in enumerate(texts):
         words = WORD.findall(text)
         n = len(words)
@@ -132,7 +134,9 @@ def test_quality_measures_equal_brute_force():
         spans = lambda least, of: {i + k for i in range(n) if longest[i] >= least for k in range(of(i))}
         lines_seen = [line for line in text.split("\n") if WORD.search(line)]
         want = [n, sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines_seen) - len(set(lines_seen)),
-                len(spans(3, lambda i: 3)), len(spans(4, lambda i: longest[i])), max([x for x in longest if x >= 4], default=0)]
+                len(spans(3, lambda i: 3)), len(spans(least, lambda i: longest[i])), max([x for x in longest if x >= least], default=0)]
+        copies = {i + k for i in range(n) if any(common(i, j) >= 8 for j in range(i)) for k in range(8)}
+        want.append(len(spans(least, lambda i: longest[i]) | copies))
         assert [int(found[name][row]) for name in repetition.MEASURES] == want
 
 
@@ -145,6 +149,17 @@ def test_quality_rules_keep_plain_and_drop_repeating_documents(spark):
     assert {i for i, r in found.items() if r.base_failed} >= {2, 3, 4}
 
 
+def test_quality_rules_count_short_passages_that_return_often(spark):
+    others = [f"w{i}" for i in range(110)]
+    passage = [f"p{i}" for i in range(15)]
+    often = [w for k in range(6) for w in [*passage, *others[18 * k : 18 * k + 18]]] + others[108:]
+    once_more = [*passage, *others[:30], *passage]
+    data = [(1, " ".join(often)), (2, " ".join(once_more))]
+    found = {r.doc_id: r.rules for r in repetition.quality_rules(spark.createDataFrame(data, "doc_id int, text string")).collect()}
+    assert not found[1].base_failed and not found[1].kept and found[1].n_copied_words == 75
+    assert found[2].kept
+
+
 def test_repeated_lines_leave_one_of_each_component(spark):
     base = "the first line of this made up corpus is long enough to have many shingles in it"
     data = [(3, f"{base}\nsecond"), (1, f"{base}!\n\nthird"), (2, None), (4, "second"), (5, ""), (6, "a\na\nb"), (None, base), (4, "second")]
