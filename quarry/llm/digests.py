@@ -7,7 +7,10 @@ features the next filter of the chain begins.  Two digests are compared filter b
 bits they share beyond those expected by chance, as a part of the most they could share.
 (The scheme follows Roussev, Data Fingerprinting with Similarity Digests.)
 
-Null texts count as empty.  Texts shorter than a window are one feature, empty texts have no
+Texts of less than four windows' length have few such features or none, so all their windows of
+8 bytes are features too.
+
+Null texts count as empty.  Texts of fewer than 8 bytes are one feature, empty texts have no
 feature and an empty digest, which resembles only empty digests.  Equal texts have equal
 digests under the same rarity ranks.  An empty table gives an empty result.
 """
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import blocks, text_bytes
 
 WINDOW = 64
+SMALL_WINDOW = 8
+SMALL_TEXT = 4 * WINDOW
 NEIGHBOURS = 64
 POPULAR = 16
 FILTER_BITS = 2048
@@ -91,6 +96,19 @@ def rarity_ranks(docs: DataFrame) -> list[int]:
     return ranks.tolist()
 
 
+def _small_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of 8 bytes in small texts, and the number of the text of each."""
+    sizes = np.diff(bounds)
+    counts = np.where(sizes < SMALL_TEXT, np.maximum(sizes - SMALL_WINDOW + 1, 0), 0)
+    owners = np.repeat(np.arange(len(sizes)), counts)
+    places = np.arange(len(owners)) + (bounds[:-1] - np.cumsum(counts) + counts)[owners]
+    hashes = np.lib.stride_tricks.sliding_window_view(data, SMALL_WINDOW)[places].view(np.uint64).ravel()
+    for _ in range(2):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes, owners
+
+
 def features(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the features of texts without nulls, and the number of the text of each."""
     data, classes, bounds = _joined(texts)
@@ -111,6 +129,8 @@ def features(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray
         hashes = (hashes ^ part) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     owners = np.searchsorted(bounds, chosen, "right") - 1
+    small, small_owners = _small_features(data, bounds)
+    owners, hashes = np.r_[owners, small_owners], np.r_[hashes, small]
     sizes = np.diff(bounds)
     short = np.flatnonzero((sizes > 0) & ~np.isin(np.arange(len(sizes)), owners))
     whole = [xxhash.xxh3_64_intdigest(data[bounds[i] : bounds[i + 1]].tobytes()) for i in short]

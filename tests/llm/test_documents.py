@@ -233,6 +233,15 @@ def test_digests_are_independent_of_their_neighbours(docs, rows):
     assert digests.likeness(together[47], together[48]) > 0.8 > 0.2 > digests.likeness(together[47], together[49])
 
 
+@pytest.mark.parametrize(("size", "longer"), [(30, 0), (60, 0), (60, 10), (120, 0), (250, 10)])
+def test_digests_of_short_texts_stay_alike_after_an_edit(size, longer):
+    rng = random.Random(size)
+    text, other = ("".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(size + longer)) for _ in range(2))
+    edited = text[: size * 2 // 3] + other[size * 2 // 3 :]
+    one, changed, unlike = digests.digests(pa.array([text[:size], edited, other]), np.arange(digests.CLASSES + 1))
+    assert digests.likeness(one, changed) > 0.4 > 0.2 > digests.likeness(one, unlike)
+
+
 def test_block_max_search_is_exact():
     rng, vectors = np.random.default_rng(0), []
     for _ in range(400):
