@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import align_documents, link_support
 from quarry.llm.likelihood import score_documents
 from quarry.llm.lines import remove_repeated_lines
 from quarry.llm.mixing import Mix
@@ -21,11 +22,11 @@ from quarry.llm.toxicity import score_toxicity
 from quarry.llm.urls import BLOCKED_WORDS, RULES, judge_pages
 from quarry.session import read_table
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, BYTE_LEVEL, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(doc_id: Column, folds: int, held_out: int) -> Column:
@@ -73,3 +74,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned from three quarters of the labels."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     return score_toxicity(docs, labels, fold(F.col("doc_id"), 4, 2))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document align, and how common the linked ids are."""
+    aligned = align_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECES))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
