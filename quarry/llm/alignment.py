@@ -16,9 +16,11 @@ gives an empty result.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,17 @@ from pyspark.sql.types import LongType
 from quarry.llm.storage import stored
 from quarry.llm.texts import blocks
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Windows are forgotten when they take more than this.
 REMEMBERED_BYTES = 48 << 20
 #: About so much text shares one table of counts.
 COUNTED_BYTES = 16 << 20
 
+#: Beyond so much white space in a row the faster of two equal encoders fails.
+LONGEST_SPACE = 100_000
+
 # How the byte-level vocabulary was cut into words before its merges were learned.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -91,6 +99,7 @@ class Aligner:
         import sentencepiece
         import tiktoken
 
+        self.byte_level = byte_level
         with open(byte_level, encoding="utf-8") as file:
             described = json.load(file)
         special = {t["content"]: t["id"] for t in described["added_tokens"]}
@@ -110,9 +119,24 @@ class Aligner:
         self.known: dict[bytes, tuple[int, int, bytes, bytes, bytes]] = {}
         self.held = 0
 
+    @cached_property
+    def spacious(self) -> Tokenizer:
+        """An encoder for texts with long stretches of white space."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.byte_level)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def left_ids(self, text: str) -> list[int]:
+        """The byte-level ids of one text after a space."""
+        if len(text) > LONGEST_SPACE and re.search(rf"\s{{{LONGEST_SPACE}}}", text):
+            return self.spacious.encode(f" {text}", add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(f" {text}") if text else []
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Both tokenizers' ids of each text, none if they don't spell it."""
-        left = [self.encoding.encode_ordinary(f" {text}") if text else [] for text in texts]
+        left = [self.left_ids(text) for text in texts]
         right = self.pieces.encode(texts, num_threads=1)
         spelled = [f" {text}".encode() if text else b"" for text in texts]
         good = [a and b for a, b in zip(self.left.verified(left, spelled), self.right.verified(right, spelled), strict=True)]

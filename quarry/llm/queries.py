@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.llm.alignment import align_documents, link_support
 from quarry.llm.likelihood import score_documents
 from quarry.llm.lines import remove_repeated_lines
+from quarry.llm.manifest import merkle_manifest, row_digest
 from quarry.llm.mixing import Mix
 from quarry.llm.packing import pack_documents
 from quarry.llm.repetition import quality_rules
@@ -81,3 +82,22 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = align_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECES))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, with every second one checked after losing its line feeds."""
+    docs = read_table(spark, tables_dir, "documents")
+    unbroken = F.when(~fold(F.col("doc_id"), 2, 0), F.col("text")).otherwise(F.translate("text", "\n", ""))
+    digest = lambda text: row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    rows = docs.select(
+        F.col("doc_id").alias("key"), F.col("source").alias("tree"), digest(F.col("text")).alias("leaf"), digest(unbroken).alias("changed")
+    )
+    return merkle_manifest(rows).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
