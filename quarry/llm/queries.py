@@ -17,6 +17,7 @@ from quarry.llm.lines import remove_repeated_lines
 from quarry.llm.manifest import merkle_manifest, row_digest
 from quarry.llm.mixing import Mix
 from quarry.llm.packing import pack_documents
+from quarry.llm.quality import score_quality
 from quarry.llm.repetition import quality_rules
 from quarry.llm.simhash import near_duplicate_documents
 from quarry.llm.toxicity import score_toxicity
@@ -101,3 +102,9 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("folded").alias("folded_root"),
         (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from two thirds of them."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return score_quality(docs, labels, fold(F.col("doc_id"), 3, 1))
