@@ -100,37 +100,37 @@ def placed_leaves(leaves: DataFrame, key: str) -> DataFrame:
     return ranged.join(runs, same).select(*leaves.columns, position, "levels")
 
 
-def _subtrees(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("subtree", F.floor(F.col("position") / ARITY**LEVELS))
+def _subtrees(nodes: DataFrame, height: int) -> DataFrame:
+    return nodes.withColumn("subtree", F.floor(F.col("position") / ARITY**height))
 
 
-def _subtree(nodes: pa.Table) -> Subtree:
-    return Subtree(nodes["leaf"].to_pylist(), min(LEVELS, nodes["levels"][0].as_py()))
+def _subtree(nodes: pa.Table, height: int) -> Subtree:
+    return Subtree(nodes["leaf"].to_pylist(), min(height, nodes["levels"][0].as_py()))
 
 
-def parents(nodes: DataFrame, tree: str) -> DataFrame:
+def parents(nodes: DataFrame, tree: str, height: int) -> DataFrame:
     """The roots of all subtrees over nodes (tree, position, levels, leaf), as nodes of the same form."""
 
     def root(nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("position")
-        left = max(0, nodes["levels"][0].as_py() - LEVELS)
-        row = [nodes["tree"].slice(0, 1), nodes["subtree"].slice(0, 1), pa.array([left], pa.int32()), pa.array([_subtree(nodes).root])]
+        left = max(0, nodes["levels"][0].as_py() - height)
+        row = [nodes["tree"].slice(0, 1), nodes["subtree"].slice(0, 1), pa.array([left], pa.int32()), pa.array([_subtree(nodes, height).root])]
         return pa.table(row, ["tree", "position", "levels", "leaf"])
 
     schema = f"tree {tree}, position bigint, levels int, leaf string"
-    return _subtrees(nodes).groupBy("tree", "subtree").applyInArrow(root, schema)
+    return _subtrees(nodes, height).groupBy("tree", "subtree").applyInArrow(root, schema)
 
 
-def heights(leaves: DataFrame, tree: str) -> list[DataFrame]:
+def heights(leaves: DataFrame, tree: str, height: int) -> list[DataFrame]:
     """Placed leaves, the roots of their subtrees, the roots of subtrees over these, up to each tree's root."""
     found = [leaves]
     levels = leaves.agg(F.max("levels")).first()[0] or 0
-    for _ in range(max(1, -(-levels // LEVELS))):
-        found.append(stored(parents(found[-1].select("tree", "position", "levels", "leaf"), tree), "nodes"))
+    for _ in range(max(1, -(-levels // height))):
+        found.append(stored(parents(found[-1].select("tree", "position", "levels", "leaf"), tree, height), "nodes"))
     return found
 
 
-def ways(nodes: DataFrame, above: DataFrame, tree: str) -> DataFrame:
+def ways(nodes: DataFrame, above: DataFrame, tree: str, height: int) -> DataFrame:
     """The way from each node to the root of all: tree, position, path.
 
     `above` has the same for the roots of the subtrees over nodes.
@@ -138,42 +138,43 @@ def ways(nodes: DataFrame, above: DataFrame, tree: str) -> DataFrame:
 
     def lead(nodes: pa.Table, above: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("position")
-        subtree, rest = _subtree(nodes), above["path"][0].as_py()
+        subtree, rest = _subtree(nodes, height), above["path"][0].as_py()
         own = [[{"place": at, "children": parent.children} for parent, at in subtree.way(i)] for i in range(len(nodes))]
         path = pa.array([steps + rest for steps in own], above.schema.field("path").type)
         return pa.table([nodes["tree"], nodes["position"], path], ["tree", "position", "path"])
 
     under = above.withColumnRenamed("position", "subtree").groupBy("tree", "subtree")
-    return _subtrees(nodes).groupBy("tree", "subtree").cogroup(under).applyInArrow(
+    return _subtrees(nodes, height).groupBy("tree", "subtree").cogroup(under).applyInArrow(
         lead, f"tree {tree}, position bigint, path {PATH}"
     )
 
 
-def merkle_manifest(rows: DataFrame) -> DataFrame:
+def merkle_manifest(rows: DataFrame, height: int = LEVELS) -> DataFrame:
     """Build the manifest over rows and check a second version of each against it.
 
     rows has key, tree (the group, of a type that sorts), leaf (a digest, see row_digest) and changed
     (the digest of what is found in place of the row).  Returns for each row its key, leaf, subroot
     (of its group), root (of all), proof (the digest of all siblings on its way up, from left to
     right) and folded, the root that follows if `changed` stands in the row's place.
+    `height` is the number of levels that one task handles.
     """
     rows = stored(rows, "digests")
     tree = rows.schema["tree"].dataType.simpleString()
-    groups = heights(placed_leaves(rows, "key"), tree)
+    groups = heights(placed_leaves(rows, "key"), tree, height)
     tops = groups[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("group"), "leaf")
-    top = heights(placed_leaves(tops, "group"), "int")
+    top = heights(placed_leaves(tops, "group"), "int", height)
 
     above = top[-1].select("tree", "position", F.array().cast(PATH).alias("path"))
     for nodes in reversed(top[:-1]):
-        above = stored(ways(nodes.select("tree", "position", "levels", "leaf"), above, "int"), "ways")
+        above = stored(ways(nodes.select("tree", "position", "levels", "leaf"), above, "int", height), "ways")
     group = top[0].select("position", F.col("group").alias("tree"))
     above = above.select("position", "path").join(group, "position").select("tree", F.lit(0).cast("bigint").alias("position"), "path")
     for nodes in reversed(groups[1:-1]):
-        above = stored(ways(nodes, above, tree), "ways")
+        above = stored(ways(nodes, above, tree, height), "ways")
 
     def check(rows: pa.Table, above: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
-        subtree, levels = _subtree(rows), rows["levels"][0].as_py()
+        subtree, levels = _subtree(rows, height), rows["levels"][0].as_py()
         rest = [(Parent(step["children"]), step["place"]) for step in above["path"][0].as_py()]
         nodes = [subtree.root, *(parent.digest for parent, _ in rest)]
         proofs, folded = [], []
@@ -184,12 +185,12 @@ def merkle_manifest(rows: DataFrame) -> DataFrame:
                 digest = parent.replaced(place, digest)
             proofs.append(sha256("".join(siblings).encode()).hexdigest())
             folded.append(digest)
-        roots = [pa.array([node] * len(rows)) for node in (nodes[max(0, levels - LEVELS)], nodes[-1])]
+        roots = [pa.array([node] * len(rows)) for node in (nodes[max(0, levels - height)], nodes[-1])]
         return pa.table([rows["key"], rows["leaf"], *roots, pa.array(proofs), pa.array(folded)], names)
 
     names = ["key", "leaf", "subroot", "root", "proof", "folded"]
     key = rows.schema["key"].dataType.simpleString()
     under = above.withColumnRenamed("position", "subtree").groupBy("tree", "subtree")
-    return _subtrees(groups[0]).groupBy("tree", "subtree").cogroup(under).applyInArrow(
+    return _subtrees(groups[0], height).groupBy("tree", "subtree").cogroup(under).applyInArrow(
         check, f"key {key}, leaf string, subroot string, root string, proof string, folded string"
     )
