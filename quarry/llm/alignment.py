@@ -37,6 +37,8 @@ if TYPE_CHECKING:
 
 #: Windows are forgotten when they take more than this.
 REMEMBERED_BYTES = 48 << 20
+#: So much text is encoded at once.
+ENCODED_BYTES = 1 << 20
 #: About so much text shares one table of counts.
 COUNTED_BYTES = 16 << 20
 
@@ -293,7 +295,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         part, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             start = 0
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), ENCODED_BYTES):
                 columns = aligner(byte_level, pieces).texts(block)
                 columns[4] = pc.cast(columns[4], pa.string())
                 ids = batch.column(0).slice(start, len(block))

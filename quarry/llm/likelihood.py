@@ -43,7 +43,7 @@ ROUNDS = 1
 FLOOR = 0.01
 MEMORY = 1000.0
 BASE = np.uint64(0x9E3779B97F4A7C15)
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 END = "</w>"
 
 

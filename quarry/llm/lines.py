@@ -17,7 +17,6 @@ Documents without a line left have an empty text.  An empty table gives an empty
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,7 @@ BANDS = 9
 ROWS = 4
 PART = 256
 COLUMNS = 4096
+COMPARED = 1 << 19
 FILTER_BITS = 27
 
 BASE = 0x9E3779B97F4A7C15
@@ -70,6 +70,18 @@ def _bin(values: np.ndarray, bins: int) -> np.ndarray:
 
 def signatures(lines: pa.Array, hashes: np.ndarray) -> np.ndarray:
     """MinHash signatures, one row of BANDS x ROWS values for each line."""
+    values, bounds = shingle_values(lines)
+    bins = BANDS * ROWS
+    least = np.full(len(lines) * bins, EMPTY)
+    lengths, starts = np.diff(bounds), np.arange(len(lines)) * bins
+    np.minimum.at(least, np.repeat(starts, lengths) + _bin(values, bins), values)
+    short = lengths < SHINGLE
+    np.minimum.at(least, starts[short] + _bin(hashes[short], bins), hashes[short])
+    return filled_bins(least.reshape(-1, bins))
+
+
+def shingle_values(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the shingle that starts at each character, EMPTY where none does, and the lines' bounds."""
     data, offsets = text_bytes(lines)
     bounds = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][offsets]
     rolled = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -79,16 +91,10 @@ def signatures(lines: pa.Array, hashes: np.ndarray) -> np.ndarray:
         ahead[:-width] = rolled[width:]
         rolled = rolled + ahead * np.uint64(power)
         power, width = power * power % 2**64, width * 2
-    bins = BANDS * ROWS
-    least = np.full(len(lines) * bins, EMPTY)
-    lengths, starts = np.diff(bounds), np.arange(len(lines)) * bins
-    values = _mixed(rolled)
+    lengths, values = np.diff(bounds), _mixed(rolled)
     for back in range(1, SHINGLE):
         values[bounds[1:][lengths >= back] - back] = EMPTY
-    np.minimum.at(least, np.repeat(starts, lengths) + _bin(values, bins), values)
-    short = lengths < SHINGLE
-    np.minimum.at(least, starts[short] + _bin(hashes[short], bins), hashes[short])
-    return filled_bins(least.reshape(-1, bins))
+    return values, bounds
 
 
 def filled_bins(least: np.ndarray) -> np.ndarray:
@@ -169,32 +175,38 @@ def _wanted_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return docs.select(F.inline(found("text"))).dropDuplicates(["line"])
 
 
-def shingles(line: str) -> set[str]:
-    return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+def shingle_sets(lines: pa.Array) -> list[np.ndarray]:
+    """The distinct shingle hashes of each line; a shorter line is one shingle."""
+    values, bounds = shingle_values(lines)
+    short = np.flatnonzero(np.diff(bounds) < SHINGLE)
+    whole = dict(zip(short.tolist(), line_hashes(lines.take(pa.array(short))), strict=True))
+    bounds = bounds.tolist()
+    return [
+        np.array([whole[i]], np.uint64) if i in whole else np.unique(values[a : b - SHINGLE + 1])
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))
+    ]
 
 
-def similar_pairs(lines: list[str], threshold: float) -> np.ndarray:
-    """Which lines have a Jaccard similarity of at least the threshold, as a table of all pairs."""
-    numbers: dict[str, int] = {}
-    sets = [[numbers.setdefault(s, len(numbers)) for s in shingles(line)] for line in lines]
+def similar_pairs(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which sets have a Jaccard similarity of at least the threshold, as a table of all pairs."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    owners, flat = np.repeat(np.arange(len(sets)), sizes), np.fromiter(chain.from_iterable(sets), np.int64, sizes.sum())
+    owners, flat = np.repeat(np.arange(len(sets)), sizes), np.unique(np.concatenate(sets), return_inverse=True)[1]
     shared = np.bincount(flat) > 1
     owners, flat = owners[shared[flat]], (np.cumsum(shared) - 1)[flat[shared[flat]]]
-    common = np.zeros((len(lines), len(lines)), np.float32)
+    common = np.zeros((len(sets), len(sets)), np.float32)
     for start in range(0, int(shared.sum()), COLUMNS):
         here = (flat >= start) & (flat < start + COLUMNS)
-        has = np.zeros((len(lines), COLUMNS), np.float32)
+        has = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - start)), np.float32)
         has[owners[here], flat[here] - start] = 1
         common += has @ has.T
     np.fill_diagonal(common, sizes)
     return common >= threshold * (sizes[:, None] + sizes - common)
 
 
-def similar_links(lines: list[str], threshold: float) -> Iterator[tuple[int, int]]:
+def similar_links(sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int]]:
     """Links that connect the same lines as all pairs of at least the threshold would."""
-    similar, apart = similar_pairs(lines, threshold), np.ones(len(lines), bool)
-    for seed in range(len(lines)):
+    similar, apart = similar_pairs(sets, threshold), np.ones(len(sets), bool)
+    for seed in range(len(sets)):
         queue = [seed] if apart[seed] else []
         apart[seed] = False
         while queue:
@@ -231,11 +243,19 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, threshold: float) -> DataF
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for group in batch.column(0):
-                rows = group.as_py()
-                links = similar_links([row["text"] for row in rows], threshold)
-                found += [(rows[i]["line"], rows[j]["line"]) for i, j in links]
+            found, groups = [], batch.column(0)
+            ends = np.cumsum(groups.value_lengths().to_numpy())
+            rows = groups.flatten()
+            line, start = rows.field("line").to_numpy(), 0
+            # So many groups at a time as have about COMPARED characters together.
+            size = np.r_[0, np.cumsum(pc.binary_length(rows.field("text")).to_numpy())][ends]
+            while start < len(ends):
+                stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + COMPARED)))
+                first = ends[start - 1] if start else 0
+                sets = shingle_sets(rows.field("text").slice(first, ends[stop - 1] - first))
+                for a, b in zip([first, *ends[start : stop - 1]], ends[start:stop], strict=True):
+                    found += [(line[a + i], line[a + j]) for i, j in similar_links(sets[a - first : b - first], threshold)]
+                start = stop
             pairs = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 

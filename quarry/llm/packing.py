@@ -32,8 +32,8 @@ from quarry.llm.texts import blocks, split_words
 
 PIECES = 4
 WINDOWS = 128
-REMEMBERED = 400_000
-ENCODED_BYTES = 4 << 20
+REMEMBERED = 300_000
+ENCODED_BYTES = 2 << 20
 
 # Stands between words that are encoded together.
 MARK = "\x01"
@@ -170,29 +170,29 @@ def _place(group: pa.Table, capacity: int) -> pa.Table:
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, with_ids: bool) -> DataFrame:
     """The pieces of every document: doc_id, start, length, ids_crc32, doc_tokens and, if asked, ids."""
-    piece = "start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint" + ",ids:array<int>" * with_ids
-
-    @F.arrow_udf(f"array<struct<{piece}>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        rows, ends, kept = [], [0], []
-        for block in blocks(texts, ENCODED_BYTES):
-            ids, bounds = encoder(tokenizer).texts(block, end)
-            for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
-                cuts = cut_points(b - a, capacity)
-                rows += [(i, j - i, zlib.crc32(ids[a + i : a + j]), b - a) for i, j in zip(cuts, cuts[1:], strict=False)]
-                ends.append(len(rows))
-            if with_ids:
-                kept.append(ids.astype(np.int32))
-        columns = list(np.array(rows, np.int64).reshape(-1, 4).T)
-        fields = [pa.array(c) for c in columns]
-        names = ["start", "length", "ids_crc32", "doc_tokens"]
-        if with_ids:
-            stops = np.r_[0, np.cumsum(columns[1])].astype(np.int32)
-            fields.append(pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate(kept or [np.zeros(0, np.int32)]))))
-            names.append("ids")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, names))
-
-    return docs.select("doc_id", cut("text").alias("pieces")).select("doc_id", F.inline("pieces"))
+    layout = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for block in blocks(batch.column(1), ENCODED_BYTES):
+                ids, bounds = encoder(tokenizer).texts(block, end)
+                rows, owners = [], []
+                for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False), first):
+                    cuts = cut_points(b - a, capacity)
+                    rows += [(i, j - i, zlib.crc32(ids[a + i : a + j]), b - a) for i, j in zip(cuts, cuts[1:], strict=False)]
+                    owners += [i] * (len(cuts) - 1)
+                first += len(block)
+                numbers = np.array(rows, np.int64).T
+                columns = [batch.column(0).take(pa.array(owners)), *map(pa.array, numbers)]
+                if with_ids:
+                    stops = pa.array(np.r_[0, np.cumsum(numbers[1])].astype(np.int32))
+                    columns.append(pa.ListArray.from_arrays(stops, pa.array(ids.astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    layout += ", ids array<int>" * with_ids
+    names = [column.split()[0] for column in layout.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(cut, layout)
 
 
 def pack_documents(

@@ -35,7 +35,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into runs of about `size` bytes; nulls become empty texts.
 
-    A text is never cut, so one longer than `size` makes a run of its own.
+    A text is never cut, so one longer than `size` makes a run of its own.  After the last run
+    freed memory goes back to the system, as other tasks share the machine.
     """
     texts = texts.fill_null("")
     ends = text_bytes(texts)[1][1:] if len(texts) else []
@@ -45,6 +46,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, begun + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

@@ -172,8 +172,8 @@ def test_repeated_lines_leave_one_of_each_component(spark):
 def test_similar_pairs_are_exact():
     rng = random.Random(5)
     some = ["".join(rng.choice("ab") for _ in range(rng.randint(1, 60))) for _ in range(60)] + ["x" * 50, "x" * 40]
-    found = lines.similar_pairs(some, 0.3)
-    sets = [lines.shingles(s) for s in some]
+    found = lines.similar_pairs(lines.shingle_sets(pa.array(some)), 0.3)
+    sets = [{s[i : i + 8] for i in range(max(1, len(s) - 7))} for s in some]
     for i, one in enumerate(sets):
         for j, other in enumerate(sets):
             assert found[i, j] == (len(one & other) >= 0.3 * len(one | other))
