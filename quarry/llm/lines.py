@@ -10,7 +10,7 @@ doc_id and line number.
 
 Every line that holds more than white space takes part; blank lines stay where they are.
 Lines shorter than a shingle are near copies only of themselves.  Null texts stay null.
-Documents are told apart by doc_id and text, so a row that repeats both is returned once.
+A row that repeats another in all columns is returned once.  A very long line is compared like any other.
 Documents without a line left have an empty text.  An empty table gives an empty result.
 """
 
@@ -262,25 +262,24 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, threshold: float) -> DataF
     return dealt.mapInArrow(link, "a bigint, b bigint")
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Documents with one line of each group of near copies left in the whole corpus.
+def reduced_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each document as `row`, the struct of its columns, its text after removal, and removed_lines.
 
-    Keeps the columns of docs, with `text` reduced, and adds `removed_lines bigint`.
+    Documents are told apart by all their columns, so a row that repeats them all is returned once.
     """
-    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    keyed = docs.select("doc_id", F.col("_key").alias("key"), "text")
+    rows = docs.select("doc_id", "text", F.xxhash64(F.struct("*")).alias("key"), F.struct("*").alias("row"))
     place = F.struct("doc_id", "key", "line_no")
     lines = stored(
-        _line_table(keyed).groupBy("line").agg(F.min(place).alias("place"), F.first("keys").alias("keys")), "lines"
+        _line_table(rows).groupBy("line").agg(F.min(place).alias("place"), F.first("keys").alias("keys")), "lines"
     )
-    roots = components(_similar_lines(keyed, lines, threshold)).withColumnRenamed("item", "line")
+    roots = components(_similar_lines(rows, lines, threshold)).withColumnRenamed("item", "line")
     stay = (
         lines.select("line", "place")
         .join(roots, "line", "left")
         .groupBy(F.coalesce("root", "line"))
         .agg(F.min("place").alias("place"))
-        .groupBy(F.col("place.key").alias("_key"))
-        .agg(F.collect_list("place.line_no").alias("_stay"))
+        .groupBy(F.col("place.key").alias("_key"), F.col("place.doc_id").alias("_id"))
+        .agg(F.collect_list("place.line_no").alias("stay"))
     )
 
     @F.arrow_udf("struct<text:string,removed:bigint>")
@@ -293,6 +292,26 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             result.append(text if text is None or not removed[-1] else "\n".join(after) if kept else "")
         return pa.StructArray.from_arrays([pa.array(result, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
-    joined = docs.join(stay, "_key", "left").dropDuplicates(["_key"]).withColumn("_new", reduced("text", "_stay"))
-    own = [F.col("_new.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "_key"]
-    return joined.select(*own, F.col("_new.removed").alias("removed_lines"))
+    same = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    joined = rows.join(stay, same, "left").dropDuplicates(["key", "doc_id"]).withColumn("new", reduced("text", "stay"))
+    return joined.select("row", F.col("new.text").alias("text"), F.col("new.removed").alias("removed_lines"))
+
+
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Documents with one line of each group of near copies left in the whole corpus.
+
+    Keeps the columns of docs, with `text` reduced, and adds `removed_lines bigint`, in place of a
+    column of that name.
+    """
+    own = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return reduced_texts(docs, threshold).select(*own, "removed_lines")
+
+
+def keep_new_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The documents that still have a line, or had none to lose, with the columns of docs.
+
+    `text` and its length `n_chars` follow the removal; all other columns stay as they are.
+    """
+    left = reduced_texts(docs, threshold).where(r"removed_lines = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return left.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -171,6 +171,4 @@ def quality_rules(
 
 def keep_by_quality(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their own columns only."""
-    own = docs.withColumnRenamed("rules", "_rules") if "rules" in docs.columns else docs
-    kept = quality_rules(own).where("rules.kept").drop("rules")
-    return kept.withColumnRenamed("_rules", "rules") if "rules" in docs.columns else kept
+    return quality_rules(docs.select("text", F.struct("*").alias("row"))).where("rules.kept").select("row.*")

@@ -188,8 +188,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Data
     Columns stay as they are.  Rows that repeat the kept document's doc_id and fingerprint go
     too; a document without doc_id stays only where its component has no other.
     """
-    columns = docs.columns
-    marked = stored(with_fingerprint(docs, shingle, "_print"), "simhash")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = stored(with_fingerprint(rows, shingle, "_print").drop("text"), "simhash")
     prints = marked.select("doc_id", F.col("_print").alias("print"))
     labelled = fingerprint_components(prints, radius).withColumnRenamed("component_id", "_component")
     firsts = (
@@ -201,4 +201,4 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Data
         .agg(F.min("print").alias("_print"))
     )
     same = marked["doc_id"].eqNullSafe(firsts["_component"]) & (marked["_print"] == firsts["_print"])
-    return marked.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_print"]).select(*columns)
+    return marked.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_print"]).select("row.*")
