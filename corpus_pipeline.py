@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.llm.lines import remove_repeated_lines
+from quarry.llm.lines import keep_new_lines
 from quarry.llm.mixing import mix_documents
 from quarry.llm.packing import pack_documents
 from quarry.llm.queries import tokenizer_path
@@ -24,9 +23,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all lines that are near copies; documents left without any line go."""
-    reduced = remove_repeated_lines(docs).where(r"removed_lines = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return reduced.withColumn("n_chars", length).select(*docs.columns)
+    return keep_new_lines(docs)
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
