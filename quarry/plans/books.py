@@ -54,8 +54,10 @@ BOOK_WORD = r"(?:\p{L}\p{M}*+)++(?:['\u2019](?:\p{L}\p{M}*+)++)*+"
 
 def book_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lower-case word with its occurrences and the lines and books that hold it."""
-    found = F.regexp_extract_all(F.lower("text"), F.lit(BOOK_WORD), F.lit(0))
-    marked = F.transform("words", lambda w, i: F.struct(w.alias("word"), (F.array_position("words", w) == i + 1).alias("first")))
+    found = F.array_sort(F.regexp_extract_all(F.lower("text"), F.lit(BOOK_WORD), F.lit(0)))
+    # In sorted words, those that differ from the one before are the line's distinct words.
+    new = lambda word, i: (i == 0) | (F.get("words", i - 1) != word)
+    marked = F.transform("words", lambda word, i: F.struct(word.alias("word"), new(word, i).alias("first")))
     words = book_lines(spark, tables_dir).select("book_id", found.alias("words")).select("book_id", F.inline(marked))
     by_book = words.groupBy("word", "book_id").agg(F.count("*").alias("n"), F.count_if(F.col("first")).alias("in_lines"))
     return by_book.groupBy("word").agg(

@@ -1,4 +1,4 @@
-"""Reports over invoice lines: subtotals by country and day, rolling prices, file quality and rejected export lines."""
+"""Reports over invoice lines: subtotals, prices, products bought together, file quality and rejected export lines."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import stamp_now
+from quarry.operators.pairs import joint_counts
 from quarry.plans.retail_files import export_lines
 from quarry.plans.retail_sales import line_total, lines
 from quarry.session import run_folder
@@ -89,3 +90,60 @@ def export_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame
     """Malformed export lines of each file by the first rule they break."""
     parsed = export_text.parse_export_lines(export_lines(spark, tables_dir))
     return parsed.where("reason is not null").groupBy("file_name", "reason").agg(F.count("*").alias("line_count"))
+
+
+def companion_products(spark: SparkSession, tables_dir: str, most: int = 5) -> DataFrame:
+    """For each product, the others most often bought on the same invoice, with confidence and lift."""
+    bought = lines(spark, tables_dir).where("invoice_no not like 'C%'").select("invoice_no", "stock_code").distinct()
+    invoices = bought.select("invoice_no").distinct().count()
+    holding = bought.groupBy("stock_code").agg(F.count("*").alias("held"))
+    ends = [F.struct(F.col(a).alias("stock_code"), F.col(b).alias("companion_code")) for a, b in (("first", "second"), ("second", "first"))]
+    both = joint_counts(bought, "invoice_no", "stock_code").select(F.inline(F.array(*ends)), "shared")
+    order = Window.partitionBy("stock_code").orderBy(F.desc("shared"), "companion_code")
+    best = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
+    of_companion = holding.select(F.col("stock_code").alias("companion_code"), F.col("held").alias("companion_held"))
+    return best.join(holding, "stock_code").join(of_companion, "companion_code").select(
+        "stock_code",
+        "position",
+        "companion_code",
+        F.col("shared").alias("shared_invoices"),
+        (F.col("shared") / F.col("held")).alias("confidence"),
+        (F.col("shared") * F.lit(float(invoices)) / (F.col("held") * F.col("companion_held"))).alias("lift"),
+    )
+
+
+COMPANION_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT invoice_no, stock_code FROM retail_lines WHERE invoice_no NOT LIKE 'C%'),
+n AS (SELECT stock_code, COUNT(*) AS held FROM b GROUP BY stock_code),
+p AS (SELECT x.stock_code, y.stock_code AS companion_code, COUNT(*) AS shared_invoices
+      FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code <> y.stock_code GROUP BY ALL)
+SELECT p.stock_code, CAST(ROW_NUMBER() OVER (PARTITION BY p.stock_code ORDER BY shared_invoices DESC, companion_code) AS INTEGER) AS position,
+       companion_code, shared_invoices, shared_invoices / n.held AS confidence,
+       shared_invoices / n.held / (m.held / (SELECT COUNT(DISTINCT invoice_no) FROM b)) AS lift
+FROM p JOIN n USING (stock_code) JOIN n m ON m.stock_code = companion_code
+QUALIFY position <= 5
+"""
+
+
+def stock_code_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a product's usual price differs from that of its previous day with sales.
+
+    The usual price is the most frequent one of a day; of equally frequent ones, the highest.
+    """
+    sold = lines(spark, tables_dir).where("invoice_no not like 'C%' and unit_price > 0")
+    counted = sold.groupBy("stock_code", F.to_date("invoice_date").alias("date"), "unit_price").agg(F.count("*").alias("n"))
+    usual = counted.groupBy("stock_code", "date").agg(F.max(F.struct("n", "unit_price"))["unit_price"].alias("price_after"))
+    before = Window.partitionBy("stock_code").orderBy("date")
+    dated = usual.select(
+        "stock_code", "date", F.lag("date").over(before).alias("previous_date"), F.lag("price_after").over(before).alias("price_before"), "price_after"
+    )
+    return dated.where("price_before != price_after")
+
+
+STOCK_CODE_PRICE_CHANGES_SQL = """
+WITH c AS (SELECT stock_code, CAST(invoice_date AS DATE) AS date, unit_price, COUNT(*) AS n FROM retail_lines
+           WHERE invoice_no NOT LIKE 'C%' AND unit_price > 0 GROUP BY ALL),
+u AS (SELECT * FROM c QUALIFY ROW_NUMBER() OVER (PARTITION BY stock_code, date ORDER BY n DESC, unit_price DESC) = 1)
+SELECT stock_code, date, LAG(date) OVER w AS previous_date, LAG(unit_price) OVER w AS price_before, unit_price AS price_after
+FROM u WINDOW w AS (PARTITION BY stock_code ORDER BY date) QUALIFY price_before <> price_after
+"""

@@ -47,6 +47,16 @@ def line_cost() -> Column:
 
 # ---------------------------------------------------------------- summaries
 
+def exact_mean(total: Column) -> Column:
+    """The mean of amounts with four decimals, rounded half up to two, once.
+
+    Spark's own mean is rounded before: 0.0049999999 would become 0.005 and then 0.01.
+    """
+    parts, n = F.abs(F.sum(total)) * 10000, F.count(total)
+    cents = F.call_function("div", parts + 50 * n, 100 * n)
+    return F.when(n > 0, F.signum(F.sum(total)) * cents / 100)
+
+
 def sales_summary(df: DataFrame, key: str, *, with_spread: bool = False) -> DataFrame:
     """Counts, total, mean and extremes of line totals per ``key``."""
     t = line_total().alias("_total")
@@ -56,7 +66,7 @@ def sales_summary(df: DataFrame, key: str, *, with_spread: bool = False) -> Data
         F.count("quantity").alias("qcount"),
         F.count(total).alias("tcount"),
         F.round(F.sum(total), 2).cast("double").alias("total_sales"),
-        F.round(F.avg(total), 2).cast("double").alias("avg_sales"),
+        exact_mean(total).cast("double").alias("avg_sales"),
         F.min(total).cast("double").alias("lowest_sale"),
         F.max(total).cast("double").alias("max_sale"),
     ]

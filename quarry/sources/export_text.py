@@ -24,7 +24,7 @@ _PARSE_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE_NUMBER = r"^[+-]?([0-9]+([.]0*)?|[.]0+)$"
 _US_DATETIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 # One field: quoted, with doubled quotes inside, or unquoted; only a quote at the start opens a quoted one.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -36,7 +36,7 @@ def parse_export_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     ``reason`` names the first rule that a line breaks, else null: field_count (8 fields, quoted
     ones closed at their end), quantity (a 32-bit integer), price (a decimal number), date (a
-    real M/d/yyyy H:mm), customer_id (empty or an integral 64-bit number) and missing_text (no
+    real M/d/yyyy H:mm), customer_id (empty or a 64-bit number without a fraction other than zeros) and missing_text (no
     invoice number, stock code or country).  Text is kept as written.
     """
     data = lines.where((F.col(line) != "") & (F.col(line) != EXPORT_HEADER))
@@ -46,8 +46,8 @@ def parse_export_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     quantity = F.when(F.col("f_quantity").rlike(_INTEGER), F.col("f_quantity").try_cast("int"))
     price = F.when(F.col("f_price").rlike(_DECIMAL), F.col("f_price").try_cast("double"))
     stamp = F.when(F.col("f_date").rlike(_US_DATETIME), parse_timestamp(F.col("f_date"), US_DATETIME))
-    number = F.when(F.col("f_customer").rlike(_NUMBER), F.col("f_customer").try_cast("decimal(38,10)"))
-    customer = F.when(number == F.floor(number), number.try_cast("bigint"))
+    number = F.when(F.col("f_customer").rlike(_WHOLE_NUMBER), F.col("f_customer").try_cast("decimal(38,0)"))
+    customer = number.try_cast("bigint")
     no_customer = F.coalesce(F.col("f_customer"), F.lit("")) == ""
     empty = [F.coalesce(F.col(f), F.lit("")) == "" for f in ("f_invoice", "f_stock", "f_country")]
     reason = (

@@ -20,6 +20,7 @@ from quarry.sources.export_text import parse_export_lines
 
 @pytest.mark.parametrize("job,sql", [
     (R.country_day_sales_rollup, R.COUNTRY_DAY_SALES_ROLLUP_SQL), (R.stock_rolling_price, R.STOCK_ROLLING_PRICE_SQL),
+    (R.companion_products, R.COMPANION_PRODUCTS_SQL), (R.stock_code_price_changes, R.STOCK_CODE_PRICE_CHANGES_SQL),
 ])
 def test_reports_equal_reference_sql(spark, tables, job, sql):
     assert_matches(job(spark, tables), tables, sql)
@@ -37,6 +38,8 @@ def test_export_lines_give_the_first_broken_rule(spark):
         "1,a,x,6,2/30/2024 3:04,1,7,B": "date",
         f"1,a,x,2,{tail},12345678901234567890,B": "customer_id",
         f"1,a,x,2,{tail},7.5,B": "customer_id",
+        f"1,a,x,2,{tail},17E1,B": "customer_id",
+        f"1,a,x,2,{tail},7.00000000001,B": "customer_id",
         f"1,,x,2,{tail},7,B": "missing_text",
     }
     data = spark.createDataFrame([(line,) for line in cases], "line string")
