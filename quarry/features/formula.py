@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.feature import FeatureHasher, RFormula, StringIndexer
+from pyspark.ml.feature import RFormula, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.features.vectors import sparse_vector
+from quarry.operators.ordering import global_positions
+
 log = logging.getLogger(__name__)
 
 
@@ -40,13 +43,32 @@ def label_levels(df: DataFrame, column: str) -> list[str]:
     return list(StringIndexer(inputCol=column, outputCol="_i", stringOrderType="frequencyDesc").fit(df).labels)
 
 
-def hashed_features(df: DataFrame, label: str, inputs: list[str], keep: list[str], num_features: int = 1 << 18) -> DataFrame:
-    """Every input column hashed into one fixed-width sparse vector, with an indexed label.
+def term_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Every distinct value of the text columns with a number of its own, from 0: column, term, slot.
+
+    The numbers follow the order of columns and terms and are given out in parallel; the
+    dictionary is never gathered in one place.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("term")) for c in columns))
+    terms = df.select(F.inline(pairs)).where("term is not null").distinct()
+    return global_positions(terms, ["column", "term"], "slot")
+
+
+def dictionary_features(df: DataFrame, label: str, numeric: list[str], text: list[str], keep: list[str]) -> DataFrame:
+    """Every input column in one sparse vector, with an indexed label.
 
-    Suited to "label ~ everything else" over id-like text columns: a one-hot
-    encoding would need each column's whole vocabulary on the driver and make
-    vectors as wide as the number of invoices; hashing needs neither.
+    Suited to "label ~ everything else" over id-like text columns.  Numbers come first in the
+    vector; then each distinct text of each column has a slot of its own, which no other shares.
+    Nulls have no entry.
     """
-    indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc").fit(df)
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=num_features)
-    return hasher.transform(indexer.transform(df)).select(*keep, "features", F.col("label").cast("double"))
+    indexed = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc").fit(df).transform(df)
+    terms = term_dictionary(df, text)
+    size = len(numeric) + terms.count()
+    for i, c in enumerate(text):
+        slots = terms.where(F.col("column") == c).select(F.col("term").alias(f"_term{i}"), (F.col("slot") + len(numeric)).cast("int").alias(f"_slot{i}"))
+        indexed = indexed.join(slots, F.col(c) == F.col(f"_term{i}"), "left")
+    entries = [F.struct(F.lit(i).alias("at"), F.col(c).cast("double").alias("value")) for i, c in enumerate(numeric)]
+    entries += [F.struct(F.col(f"_slot{i}").alias("at"), F.lit(1.0).alias("value")) for i in range(len(text))]
+    filled = F.array_sort(F.filter(F.array(*entries), lambda e: e["at"].isNotNull() & (e["value"] != 0)))
+    features = sparse_vector(F.lit(size), F.col("_entries.at"), F.col("_entries.value"))
+    return indexed.withColumn("_entries", filled).select(*keep, features.alias("features"), F.col("label").cast("double"))

@@ -8,13 +8,13 @@ so they can be stored, compared and written by any sink.
 from __future__ import annotations
 
 import logging
-from functools import cache
 
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -56,24 +56,16 @@ def nonzero_values(array_column: str) -> Column:
     return F.filter(arr, lambda x: x != 0)
 
 
-def _to_sparse(size, indices, values):
-    if size is None:
-        return None
-    return SparseVector(size, list(indices), list(values))
-
-
-@cache
-def _sparse_udf():
-    return F.udf(_to_sparse, VectorUDT())
-
-
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A sparse ML vector from its size, indices and values.
+    """A sparse ML vector from its size, indices and values; null if any of them is null.
 
-    Spark has no SQL constructor for sparse vectors, so this one step runs as a
-    small Python function per row; everything around it stays in the JVM.
+    Spark has no SQL constructor for vectors, but reads them from JSON in the form in which it
+    stores them (type 0 is sparse), without leaving the JVM.
     """
-    return _sparse_udf()(size, indices, values)
+    stored = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
+    text = F.to_json(F.struct(stored.alias("vector")))
+    parsed = F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
+    return F.when(size.isNotNull() & indices.isNotNull() & values.isNotNull(), parsed)
 
 
 def dense_vector(array_column: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.retail_files import export_lines, parse_exports
 from quarry.plans.retail_sales import line_total, lines, shoppers
-from quarry.session import run_folder
+from quarry.session import run_folder, table_path
 from quarry.sources.export_text import PARSED_COLUMNS
 from quarry.sources.tables import load_table
 
@@ -106,3 +106,26 @@ def load_shoppers(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     for load in loads[1:]:
         combined = combined.unionByName(load)
     return combined
+
+
+def profession_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each profession, spelled alike, and their share of all customers.
+
+    The master is read once and kept in memory while both counts are made, then released.
+    """
+    people = load_table(spark, table_path(tables_dir, "shoppers"), "parquet", cache=True)
+    result = run_folder(spark, "profession-shares")
+    try:
+        everybody = people.count()
+        counted = people.groupBy(F.initcap(F.trim("profession")).alias("profession")).agg(F.count("*").alias("customers"))
+        counted.withColumn("share", F.col("customers") / F.lit(everybody)).write.parquet(result)
+    finally:
+        people.unpersist()
+    return spark.read.parquet(result)
+
+
+PROFESSION_SHARES_SQL = """
+SELECT array_to_string(list_transform(string_split(lower(trim(profession)), ' '), w -> upper(w[1]) || w[2:]), ' ') AS profession,
+       COUNT(*) AS customers, COUNT(*) / (SELECT COUNT(*) FROM shoppers) AS share
+FROM shoppers GROUP BY 1
+"""

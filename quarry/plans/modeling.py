@@ -46,9 +46,9 @@ def country_label_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_all_columns_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice lines prepared for predicting country from every other column.
 
-    Text and id columns are hashed into a fixed-width sparse vector rather than
-    one-hot encoded, since their vocabularies grow with the data; the invoice
-    time enters as epoch seconds and the file day as text.
+    Each distinct text or id has a slot of its own in a sparse vector, by a dictionary that grows
+    with the data and stays distributed; the invoice time enters as epoch seconds and the file
+    day as text.
     """
     df = lines(spark, tables_dir).select(
         "invoice_no", "stock_code", "description", "quantity", "unit_price", "country",
@@ -56,8 +56,8 @@ def country_all_columns_formula(spark: SparkSession, tables_dir: str) -> DataFra
         F.unix_timestamp(F.col("invoice_date").cast("timestamp")).cast("double").alias("invoice_time"),
         F.col("file_date").cast("string").alias("file_day"),
     )
-    inputs = ["invoice_no", "stock_code", "description", "quantity", "unit_price", "customer", "invoice_time", "file_day"]
-    return formula.hashed_features(df, "country", inputs, ["invoice_no", "stock_code"])
+    text = ["invoice_no", "stock_code", "description", "customer", "file_day"]
+    return formula.dictionary_features(df, "country", ["quantity", "unit_price", "invoice_time"], text, ["invoice_no", "stock_code"])
 
 
 # ---------------------------------------------------------------- split and describe

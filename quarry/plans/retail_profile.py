@@ -190,8 +190,7 @@ LINE_ORDER = [
 def ordered_line_slices(spark: SparkSession, tables_dir: str, start: int = 1000, stop: int = 1100, last: int = 10) -> DataFrame:
     """Rows ``[start, stop)`` of the total line order, and the last rows in reverse."""
     df = lines(spark, tables_dir)
-    order = [F.asc_nulls_first(c) for c in LINE_ORDER]
-    middle = slice_rows(df, order, start, stop).select(F.lit("slice").alias("part"), "position", *LINE_COLUMNS)
+    middle = slice_rows(df, LINE_ORDER, start, stop).select(F.lit("slice").alias("part"), "position", *LINE_COLUMNS)
     tail = last_rows(df, [F.col(c) for c in LINE_ORDER], last).select(
         F.lit("last").alias("part"), "position", *LINE_COLUMNS
     )

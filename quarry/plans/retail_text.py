@@ -181,6 +181,15 @@ def map_entries(df: DataFrame, column: str = "desc_map") -> DataFrame:
     return df.select(F.explode(column).alias("key", "value"))
 
 
+def description_invoice_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The maps from description to invoice number as key and value rows, one for each described line."""
+    return map_entries(line_struct_map_columns(spark, tables_dir))
+
+
+DESCRIPTION_INVOICE_ENTRIES_SQL = """
+SELECT description AS key, invoice_no AS value FROM retail_lines WHERE description IS NOT NULL
+"""
+
 LINE_STRUCT_MAP_COLUMNS_SQL = """
 SELECT stock_code,
        {'description': description, 'invoice_no': invoice_no} AS complex,

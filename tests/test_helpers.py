@@ -14,7 +14,8 @@ from quarry.session import case_sensitive, run_folder
 from quarry.sources.tables import declared_table, key_range, load_table
 
 
-@pytest.mark.parametrize("job,sql", [(A.invoice_number_gaps, A.INVOICE_NUMBER_GAPS_SQL), (A.service_code_summary, A.SERVICE_CODE_SUMMARY_SQL)])
+@pytest.mark.parametrize("job,sql", [(A.invoice_number_gaps, A.INVOICE_NUMBER_GAPS_SQL), (A.service_code_summary, A.SERVICE_CODE_SUMMARY_SQL),
+                                     (A.missing_daily_files, A.MISSING_DAILY_FILES_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_audit_jobs_match_reference_sql(spark, data_root, job, sql, folder):
     tables = os.path.join(data_root, folder)
@@ -37,8 +38,10 @@ def test_declared_table_and_ratio(spark):
 
 
 def test_load_table_registers_view(spark, tables):
-    load_table(spark, f"{tables}/route_counts.parquet", "parquet", view="routes_view", cache=True)
+    table = load_table(spark, f"{tables}/route_counts.parquet", "parquet", view="routes_view", cache=True)
     assert spark.sql("SELECT COUNT(*) FROM routes_view").first()[0] > 0
+    assert table.storageLevel.useMemory and spark.catalog.isCached("routes_view")
+    table.unpersist()
 
 
 def test_case_sensitive_session_does_not_leak(spark):

@@ -67,6 +67,24 @@ def test_all_columns_formula_has_one_row_per_line(spark, tables):
     assert out.where(F.col("label") == 0).count() > 0
 
 
+def test_every_term_has_a_slot_of_its_own(spark):
+    # Made-up rows; "a" occurs in two columns, which are different terms.
+    rows = [("x", "a", "a", 2.0), ("y", "b", None, 0.0), ("x", "a", "c", 1.0), ("x", None, "a", 3.0)]
+    df = spark.createDataFrame(rows, "label_text string, p string, q string, n double")
+    found = formula.dictionary_features(df, "label_text", ["n"], ["p", "q"], ["p", "q", "n"]).collect()
+    slots = {}
+    for row in found:
+        entries = dict(zip(row.features.indices.tolist(), row.features.values.tolist()))
+        assert entries.pop(0, 0.0) == row.n and row.features.size == 5
+        assert len(entries) == (row.p is not None) + (row.q is not None)
+        for slot in entries:
+            slots.setdefault(slot, set()).add((row.p, row.q))
+    assert len(slots) == 4
+    terms = {r.slot: (r.column, r.term) for r in formula.term_dictionary(df, ["p", "q"]).collect()}
+    assert terms == {0: ("p", "a"), 1: ("p", "b"), 2: ("q", "a"), 3: ("q", "c")}
+    assert all(dict(zip("pq", pair))[terms[slot - 1][0]] == terms[slot - 1][1] for slot, pairs in slots.items() for pair in pairs)
+
+
 def test_train_test_describe_laws(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     rows = {(r.split, r.summary): r for r in M.ml_train_test_describe(spark, tables).collect()}

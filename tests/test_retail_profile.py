@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
+from quarry.operators import ordering
 from quarry.operators.ordering import global_positions, ntile
 from quarry.plans import retail_profile as P
 from quarry.plans.retail_sales import lines
@@ -30,23 +31,26 @@ def test_matches_reference_sql(spark, data_root, job, sql, folder):
     assert_matches(job(spark, tables), tables, sql)
 
 
-def test_deep_slice_uses_global_positions(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    df = lines(spark, tables)
-    order = [F.asc_nulls_first(c) for c in P.LINE_ORDER]
-    from quarry.operators import ordering
+def test_only_ranges_of_the_slice_are_sorted(spark, data_root, monkeypatch):
+    df = lines(spark, os.path.join(data_root, "sf0.01"))
+    sort, sorted_rows = ordering.global_positions, []
+    monkeypatch.setattr(ordering, "global_positions", lambda rows, *args: sorted_rows.append(rows.count()) or sort(rows, *args))
+    found = ordering.slice_rows(df, P.LINE_ORDER, 40_000, 40_050)
+    head = ordering.top_k(df, [F.asc_nulls_first(c) for c in P.LINE_ORDER], 40_050, "position").where("position > 40000")
+    rows = lambda frame, shift: sorted((r.position + shift, *tuple(r)[1:]) for r in frame.collect())
+    assert str(rows(found, 1)) == str(rows(head, 0))
+    assert sorted_rows[0] < df.count() / 20
 
-    deep = ordering.slice_rows(df, order, 1000, 1100)
-    old = ordering.TOP_K_LIMIT
-    ordering.TOP_K_LIMIT = 10
-    try:
-        by_positions = ordering.slice_rows(df, order, 1000, 1100)
-    finally:
-        ordering.TOP_K_LIMIT = old
-    def key(r):
-        return r.position
 
-    assert [tuple(r) for r in sorted(deep.collect(), key=key)] == [tuple(r) for r in sorted(by_positions.collect(), key=key)]
+@pytest.mark.parametrize("kind", ["string", "date", "timestamp_ntz", "timestamp", "double"])
+def test_slices_of_any_ordered_type(spark, kind):
+    # Made-up days; some are missing.
+    values = [f"20{y:02d}-0{m}-1{d}" if (y + d) % 7 else None for y in range(10, 30) for m in (1, 5, 9) for d in range(9)]
+    text = F.col("v") if kind != "double" else F.regexp_replace("v", "-", "")
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v string, i int").select(text.cast(kind).alias("v"), "i")
+    want = [r.i for r in df.orderBy("v", "i").collect()]
+    for start, stop in ((0, 5), (60, 300), (len(want) - 3, len(want) + 9), (9999, 10000)):
+        assert [r.i for r in ordering.slice_rows(df, ["v", "i"], start, stop).orderBy("position").collect()] == want[start:stop]
 
 
 def test_global_positions_are_a_permutation(spark):
@@ -61,7 +65,7 @@ def test_global_positions_are_a_permutation(spark):
 @pytest.mark.parametrize("n", [0, 1, 3, 4, 5, 102, 1001])
 def test_ntile_sizes_follow_sql_ntile(spark, n):
     df = spark.createDataFrame([(i % 5,) for i in range(n)], "v int")
-    tiles = ntile(df, ["v"], 4, "t", num_partitions=3).collect()
+    tiles = ntile(df, ["v"], 4, "t").collect()
     sizes = [sum(1 for r in tiles if r.t == k) for k in range(1, 5)]
     q, r = divmod(n, 4)
     assert sizes == [q + 1 if k < r else q for k in range(4)]

@@ -17,6 +17,7 @@ ORACLES = [
     (T.description_leading_words, T.DESCRIPTION_LEADING_WORDS_SQL),
     (T.description_word_explode, T.DESCRIPTION_WORD_EXPLODE_SQL),
     (T.line_struct_map_columns, T.LINE_STRUCT_MAP_COLUMNS_SQL),
+    (T.description_invoice_entries, T.DESCRIPTION_INVOICE_ENTRIES_SQL),
     (T.invoice_age_as_of, T.INVOICE_AGE_AS_OF_SQL),
     (T.retail_null_handling, T.RETAIL_NULL_HANDLING_SQL),
     (T.shopper_null_fill, T.SHOPPER_NULL_FILL_SQL),
@@ -43,12 +44,6 @@ def test_json_round_trip_restores_fields(spark, data_root):
     assert out.where(F.col("parsed.description").isNull() & F.col("json_text").contains('"description"')).count() == 0
 
 
-def test_map_entries_one_per_described_line(spark, data_root):
-    tables = os.path.join(data_root, "odd")
-    entries = T.map_entries(T.line_struct_map_columns(spark, tables)).count()
-    assert entries == lines(spark, tables).where("description IS NOT NULL").count()
-
-
 def test_complete_rows_equal_drop_any(spark, data_root):
     tables = os.path.join(data_root, "odd")
     flags = T.retail_null_handling(spark, tables).where("complete_row").count()
