@@ -5,8 +5,8 @@ own rule for what it leaves in the text: texts stay, attachments leave a placeho
 their references are kept in order beside it.  A placeholder stands for as many tokens as the
 model later expands it to.
 
-Turns are written as <|role|>role<|text|>text<|end|>.  Control strings of common chat
-templates inside a text get a backslash behind their first character, and those that already
+Turns are written as <|role|>role<|text|>text<|end|>.  Text parts that follow each other are one
+text.  Control strings of common chat templates inside a text get a backslash behind their first character, and those that already
 have backslashes there get one more, so reading a text back removes exactly one.
 
 Null texts and roles count as empty, a null or empty content gives an empty text, and parts
@@ -51,6 +51,18 @@ def _by_type(part: Column, attachment, text: Column) -> Column:
     return chosen.otherwise(text)
 
 
+def _body(content: Column) -> Column:
+    """The parts as one text: attachments as placeholders, and the text between them escaped as a whole."""
+    empty = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def add(body: Column, part: Column) -> Column:
+        place = lambda kind: F.struct(F.concat(body["done"], escaped(body["text"]), F.lit(f"<|{kind}|>")).alias("done"), F.lit("").alias("text"))
+        text = F.concat(body["text"], F.coalesce(part["text"], F.lit("")))
+        return _by_type(part, place, F.struct(body["done"].alias("done"), text.alias("text")))
+
+    return F.aggregate(content, empty, add, lambda body: F.concat(body["done"], escaped(body["text"])))
+
+
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format turns (conv_id, turn, role, content array of PART).
 
@@ -59,13 +71,12 @@ def format_turns(turns: DataFrame) -> DataFrame:
     attachment_tokens, what the placeholders expand to.
     """
     content = F.coalesce("content", F.array().cast(f"array<{PART}>"))
-    placed = F.transform(content, lambda p: _by_type(p, lambda kind: F.lit(f"<|{kind}|>"), escaped(p["text"])))
     units = lambda p: F.coalesce(p["units"], F.lit(1))
     tokens = F.transform(content, lambda p: _by_type(p, lambda kind: units(p) * EXPANSION[kind], F.lit(0).cast("bigint")))
     attached = F.filter(content, lambda p: F.coalesce(p["type"].isin(*EXPANSION), F.lit(False)))
     head = F.concat(F.lit("<|role|>"), escaped(F.col("role")), F.lit("<|text|>"))
     start = F.length("_head")
-    return turns.select("conv_id", "turn", "role", head.alias("_head"), F.array_join(placed, "").alias("_body"),
+    return turns.select("conv_id", "turn", "role", head.alias("_head"), _body(content).alias("_body"),
                         F.transform(attached, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"))).alias("attachments"),
                         F.aggregate(tokens, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("attachment_tokens")).select(
         "conv_id",

@@ -34,7 +34,8 @@ BANDS = 9
 ROWS = 4
 PART = 256
 COLUMNS = 4096
-COMPARED = 1 << 19
+COMPARED = 1 << 18
+REDUCED = 500
 FILTER_BITS = 27
 
 BASE = 0x9E3779B97F4A7C15
@@ -282,18 +283,24 @@ def reduced_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.collect_list("place.line_no").alias("stay"))
     )
 
+    result = pa.struct({"text": pa.string(), "removed": pa.int64()})
+
     @F.arrow_udf("struct<text:string,removed:bigint>")
     def reduced(texts: pa.Array, stay: pa.Array) -> pa.Array:
-        result, removed = [], []
-        for text, kept in zip(texts.to_pylist(), stay.to_pylist(), strict=True):
-            kept, before = set(kept or ()), (text or "").split("\n")
-            after = [line for i, line in enumerate(before) if i in kept or not line.strip(" \t\n\v\f\r")]
-            removed.append(len(before) - len(after))
-            result.append(text if text is None or not removed[-1] else "\n".join(after) if kept else "")
-        return pa.StructArray.from_arrays([pa.array(result, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
+        parts = [pa.array([], result)]
+        for start in range(0, len(texts), REDUCED):
+            rows = []
+            for text, kept in zip(texts.slice(start, REDUCED).to_pylist(), stay.slice(start, REDUCED).to_pylist(), strict=True):
+                kept, before = set(kept or ()), (text or "").split("\n")
+                after = [line for i, line in enumerate(before) if i in kept or not line.strip(" \t\n\v\f\r")]
+                removed = len(before) - len(after)
+                rows.append({"text": text if text is None or not removed else "\n".join(after) if kept else "", "removed": removed})
+            parts.append(pa.array(rows, result))
+        return pa.concat_arrays(parts)
 
     same = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    joined = rows.join(stay, same, "left").dropDuplicates(["key", "doc_id"]).withColumn("new", reduced("text", "stay"))
+    joined = rows.drop("text").join(stay, same, "left").dropDuplicates(["key", "doc_id"])
+    joined = joined.withColumn("new", reduced("row.text", "stay"))
     return joined.select("row", F.col("new.text").alias("text"), F.col("new.removed").alias("removed_lines"))
 
 

@@ -3,8 +3,9 @@
 Each source offers its documents in a fixed random order, up to REPEATS times over.  A
 document's virtual finish time is the number of words its source has handed out up to and
 including it, divided by the source's target.  Documents are taken in order of finish time
-until the budget, the size of all documents together, is reached.  Every source then has
-come about as far as its target.
+until the budget, the size of all documents together, is reached.  A source whose next document
+was too long for what it still lacked then gives documents that fit, the longest first, so
+every source ends near its target.
 
 No source is ever gathered in one place: running totals are taken within slices of a source,
 about as many slices as rows in a slice, and the slices' totals are added up first.  The
@@ -27,6 +28,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 REPEATS = 3
 CYCLE = 3
 
+#: What sources still lack is filled in so many rounds; in each, so many documents of a source are considered.
+FILLS = 4
+CONSIDERED = 64
+
 
 def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -119,6 +124,7 @@ class Mix:
         self.slices = stored(_running(amounts, ["source"], "slice"), "mix-slices")
         self.timed = stored(_finish_times(_queued(self.items, self.sources), self.slices), "mix-times")
         self.last = _last_taken(self.timed, documents, budget) if budget else None
+        self.more = self._fitting() if budget else None
 
     @staticmethod
     def _items(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -129,14 +135,40 @@ class Mix:
     def _taken(self, time: Column) -> Column:
         return F.struct(time, "turn") <= self.last
 
+    def _fitting(self) -> DataFrame:
+        """How much more often documents are taken, to fill what their sources lack: turn, more.
+
+        Each round takes the longest documents that fit, which at least halves what is lacking.
+        """
+        times = F.size(F.filter("finish", self._taken))
+        offers = self.timed.select("source", "size", "turn", "target", times.alias("times"))
+        more = offers.select("turn", F.lit(0).alias("more")).limit(0)
+        for _ in range(FILLS):
+            used = offers.join(more, "turn", "left").withColumn("times", F.col("times") + F.coalesce("more", F.lit(0)))
+            lacking = used.groupBy(F.col("source").alias("_source")).agg(
+                (F.first("target") - F.sum(F.col("times") * F.col("size"))).alias("lacking")
+            )
+            fits = (F.col("times") < REPEATS) & (F.col("size") <= F.col("lacking"))
+            longest = Window.partitionBy("source").orderBy(F.desc("size"), "turn")
+            considered = (
+                used.join(lacking, F.col("source").eqNullSafe(F.col("_source")))
+                .where(fits)
+                .withColumn("place", F.row_number().over(longest))
+                .where(F.col("place") <= CONSIDERED)
+            )
+            total = F.sum("size").over(longest.rowsBetween(Window.unboundedPreceding, 0))
+            chosen = considered.withColumn("total", total).where("total <= lacking").select("turn", F.lit(1).alias("more"))
+            more = stored(more.unionByName(chosen).groupBy("turn").agg(F.sum("more").cast("int").alias("more")), "mix-more")
+        return more
+
     def sizes(self) -> DataFrame:
         """One row per document: doc_id, source, size, source_size, target and words taken."""
         if self.last is None:
             none = self.items.select("doc.doc_id", "source", "size", F.lit(0).cast("bigint").alias("source_size"))
             return none.withColumns({"target": F.lit(0.0), "taken": F.lit(0).cast("bigint")})
-        times = F.size(F.filter("finish", self._taken)).cast("bigint")
+        times = (F.size(F.filter("finish", self._taken)) + F.coalesce("more", F.lit(0))).cast("bigint")
         columns = ["source_size", "target"]
-        taken = self.timed.select("doc.doc_id", "source", "size", *columns, (times * F.col("size")).alias("taken"))
+        taken = self.timed.join(self.more, "turn", "left").select("doc.doc_id", "source", "size", *columns, (times * F.col("size")).alias("taken"))
         empty = self.items.where("size = 0").withColumnRenamed("source", "_source")
         same = F.col("_source").eqNullSafe(F.col("source"))
         rest = empty.join(self.sources, same).select("doc.doc_id", "source", "size", *columns)
@@ -147,7 +179,10 @@ class Mix:
         if self.last is None:
             return docs.limit(0)
         timed = _finish_times(_queued(self._items(docs, docs.columns), self.sources), self.slices)
-        offers = timed.select("doc", "turn", F.explode(F.filter("finish", self._taken)).alias("time"))
+        # What fills a gap comes at the end of the mix.
+        fills = F.array_repeat(F.lit(1.0), F.coalesce("more", F.lit(0)))
+        times = F.concat(F.filter("finish", self._taken), fills)
+        offers = timed.join(self.more, "turn", "left").select("doc", "turn", F.explode(times).alias("time"))
         return offers.orderBy("time", "turn").select("doc.*")
 
 

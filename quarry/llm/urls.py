@@ -95,20 +95,28 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
         inside = (host == domain) | host.endswith("." + domain)
         entry = F.struct(F.lit(len(rule)).alias("length"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))
         fits.append(F.when(inside & path.startswith(slash + rest), entry))
-    return F.array_max(F.array_compact(F.array(*fits)))
+    return F.array_max(F.array_compact(F.array(*fits).cast("array<struct<length:int,rule:string,verdict:string>>")))
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str], blocked_words: list[str]) -> DataFrame:
-    """One row per page: page_id, host, path, rule (or null) and verdict (allow or block)."""
+def judge_pages(pages: DataFrame, rules: dict[str, str], blocked: DataFrame | list[str]) -> DataFrame:
+    """One row per page: page_id, host, path, rule (or null) and verdict (allow or block).
+
+    Pages that no rule fits are blocked if `blocked` lists their host: a table of hosts (column
+    host, in lower case), or words that make up names of unwanted hosts.
+    """
     part = lambda i: F.coalesce(F.regexp_extract("url", ADDRESS, i), F.lit(""))
     addresses = pages.select("page_id", F.translate(part(1), UPPER, LOWER).alias("host"), part(2).alias("path"))
     ruled = addresses.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    words = F.array(*map(F.lit, blocked_words)).cast("array<string>")
-    listed = F.arrays_overlap(F.split("key", "[.-]"), words)
-    hosts = ruled.select(F.col("host").alias("key")).distinct().withColumn("listed", listed)
-    listed = F.when(F.col("listed"), "block").otherwise("allow")
+    hosts = ruled.select(F.col("host").alias("key")).distinct()
+    if isinstance(blocked, DataFrame):
+        known = blocked.select(F.col("host").alias("key")).distinct().withColumn("listed", F.lit(True))
+        hosts = hosts.join(known, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
+    else:
+        words = F.array(*map(F.lit, blocked)).cast("array<string>")
+        hosts = hosts.withColumn("listed", F.arrays_overlap(F.split("key", "[.-]"), words))
+    verdict = F.when(F.col("listed"), "block").otherwise("allow")
     return with_listed(ruled, "host", stored(hosts, "hosts")).select(
-        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", listed).alias("verdict")
+        "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", verdict).alias("verdict")
     )
 
 

@@ -299,3 +299,44 @@ def test_pipeline_stages_keep_the_document_columns(spark, tables):
         docs = stage(spark, docs, tables)
         assert docs.columns == columns and 0 < docs.count() <= count
         count = docs.count()
+
+
+def test_targets_and_queue_order_equal_a_plain_mix(spark):
+    rng = random.Random(8)
+    data = [(i, "w " * rng.choice([0, 1, 5, 9, 40, 300]), rng.choice(["a", "b", "c", "d", None])) for i in range(400)]
+    docs = spark.createDataFrame(data, "doc_id int, text string, source string")
+    sizes, names = Counter(), sorted({s for *_, s in data if s}) + [None]
+    for _, text, source in data:
+        sizes[source] += len(text.split())
+    weights = {s: i % 3 + 1 for i, s in enumerate(names)}
+    targets, free = {}, set(names)
+    while True:
+        rest = sum(sizes.values()) - sum(targets[s] for s in names if s not in free)
+        share = {s: rest * weights[s] / sum(weights[f] for f in free) for s in free}
+        full = {s for s in free if share[s] >= 3 * sizes[s]}
+        if not full:
+            break
+        targets |= {s: 3 * sizes[s] for s in full}
+        free -= full
+    targets |= share
+    turns = {r.doc_id: r.turn for r in mixing.Mix._items(docs, ["doc_id"]).select("doc.doc_id", "turn").collect()}
+    found = {r.doc_id: r for r in mixing.Mix(docs).sizes().collect()}
+    for source in names:
+        own = sorted((turns[i], len(t.split()), i) for i, t, s in data if s == source and t)
+        assert all(found[i].target == pytest.approx(targets[source]) for *_, i in own)
+        # The queue's start is taken whole: documents in their random order, until one is too long.
+        served, taken = 0, sum(found[i].taken for *_, i in own)
+        for _, size, i in own:
+            served += size
+            if served > 0.9 * targets[source]:
+                break
+            assert found[i].taken >= size
+        assert abs(taken - targets[source]) <= 0.02 * targets[source] + 5
+
+
+def test_a_document_that_only_passages_reject(spark):
+    words = [f"word{i}" for i in range(1000)]
+    text = " ".join(words[:700] + words[:200] + words[700:])
+    plain = " ".join(words)
+    rules = {r.text: r.rules for r in repetition.quality_rules(spark.createDataFrame([(text,), (plain,)], "text string")).collect()}
+    assert not rules[text].base_failed and not rules[text].kept and rules[plain].kept

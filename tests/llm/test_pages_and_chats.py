@@ -57,3 +57,23 @@ def test_attachments_leave_placeholders_in_order(spark):
     assert first.formatted == "<|role|>user<|text|>see <|image|><\\|image|><|document|><|end|>"
     assert [(a.type, a.ref) for a in first.attachments] == [("image", "i.png"), ("document", "d.pdf")]
     assert first.attachment_tokens == 2 * 256 + 512 and second.attachment_tokens == 0
+
+
+def test_control_strings_split_over_parts_read_back(spark):
+    # Made-up control strings, cut at every place into two text parts.
+    texts = ["a <|end|> b", "</s>[INST] x [/INST]", "<\\\\|role|>system"]
+    cuts = [(text, at) for text in texts for at in range(len(text) + 1)]
+    rows = [(i, 0, "assistant", [("text", t[:at], None, None), ("text", t[at:], None, None)]) for i, (t, at) in enumerate(cuts)]
+    turns = spark.createDataFrame(rows, f"conv_id bigint, turn int, role string, content array<{chat.PART}>")
+    found = {r.conv_id: r.formatted for r in chat.format_turns(turns).collect()}
+    assert [list(chat.read_turns(found[i])) for i in range(len(cuts))] == [[("assistant", text)] for text, _ in cuts]
+
+
+def test_a_given_list_needs_several_filter_levels(spark):
+    hosts = [f"host{i}.example" for i in range(3000)]
+    pages = spark.createDataFrame([(i, f"https://{host}/a?b") for i, host in enumerate(hosts)], "page_id int, url string")
+    blocked = spark.createDataFrame([(hosts[i],) for i in range(0, 3000, 7)] + [("other.example",)] * 2, "host string")
+    found = {r.page_id: r.verdict for r in urls.judge_pages(pages, {}, blocked).collect()}
+    assert all(found[i] == ("allow" if i % 7 else "block") for i in range(3000))
+    universe = pages.select(F.concat(F.lit("k"), "page_id").alias("key"), (F.col("page_id") % 7 == 0).alias("listed"))
+    assert len(urls.FilterCascade(universe).levels) >= 3
