@@ -125,7 +125,7 @@ def profession_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROFESSION_SHARES_SQL = """
-SELECT array_to_string(list_transform(string_split(lower(trim(profession)), ' '), w -> upper(w[1]) || w[2:]), ' ') AS profession,
+SELECT array_to_string(list_transform(string_split(lower(trim(profession)), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS profession,
        COUNT(*) AS customers, COUNT(*) / (SELECT COUNT(*) FROM shoppers) AS share
 FROM shoppers GROUP BY 1
 """

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
-from quarry.features import classifier
+from quarry.features import classifier, formula
 from quarry.plans import modeling as M
 
 
