@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 from typing import TYPE_CHECKING
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from quarry.llm.storage import stored
-from quarry.llm.texts import blocks
+from quarry.llm.texts import blocks, kept
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -267,12 +267,6 @@ class Aligner:
         ]
 
 
-@lru_cache(maxsize=1)
-def aligner(byte_level: str, pieces: str) -> Aligner:
-    """The aligner of a Python worker."""
-    return Aligner(byte_level, pieces)
-
-
 ALIGNED = (
     "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
     "pairs array<bigint>, pair_links array<bigint>, part bigint"
@@ -295,8 +289,8 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         part, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             start = 0
-            for block in blocks(batch.column(1), ENCODED_BYTES):
-                columns = aligner(byte_level, pieces).texts(block)
+            for block in blocks(batch.column(1), ENCODED_BYTES, keep=True):
+                columns = kept(Aligner, byte_level, pieces).texts(block)
                 columns[4] = pc.cast(columns[4], pa.string())
                 ids = batch.column(0).slice(start, len(block))
                 start += len(block)
@@ -333,8 +327,8 @@ def link_support(aligned: DataFrame) -> DataFrame:
         "pairs",
     )
     needed = in_part.select("part", "pair").join(count_links(in_part), "pair")
-    kept = [f for f in aligned.schema.fields if f.name not in ("pairs", "pair_links", "part")]
-    layout = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    own = [f for f in aligned.schema.fields if f.name not in ("pairs", "pair_links", "part")]
+    layout = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own)
 
     def look_up(docs: pa.Table, counts: pa.Table) -> pa.Table:
         pair = counts["pair"].to_numpy()
@@ -346,7 +340,7 @@ def link_support(aligned: DataFrame) -> DataFrame:
         pairs, links = (column.flatten().to_numpy() for column in lists)
         at = np.searchsorted(pair[order], pairs)
         sums = [_sums(links * column[at], bounds) for column in (best, documents)]
-        found = docs.select([f.name for f in kept])
+        found = docs.select([f.name for f in own])
         return found.append_column("n_best", pa.array(sums[0])).append_column("count_sum", pa.array(sums[1]))
 
     return aligned.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(

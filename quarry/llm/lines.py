@@ -221,12 +221,11 @@ def similar_links(sets: list[np.ndarray], threshold: float) -> Iterator[tuple[in
 def _similar_lines(docs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between distinct lines (line, keys) that are near copies."""
     banded = lines.select("line", F.explode("keys").alias("band"))
-    total = F.sum(F.col("line").cast("decimal(20,0)"))
     buckets = (
         banded.groupBy("band")
-        .agg(F.count("*").alias("size"), total.alias("total"), F.min("line").alias("low"), F.max("line").alias("high"))
+        .agg(F.count("*").alias("size"), F.bit_xor("line").alias("mixed"), F.min("line").alias("low"), F.max("line").alias("high"))
         .where("size > 1")
-        .groupBy("size", "total", "low", "high")
+        .groupBy("size", "mixed", "low", "high")
         .agg(F.min("band").alias("band"))
         .select("band", "size")
     )
@@ -279,8 +278,8 @@ def reduced_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .join(roots, "line", "left")
         .groupBy(F.coalesce("root", "line"))
         .agg(F.min("place").alias("place"))
-        .groupBy(F.col("place.key").alias("_key"), F.col("place.doc_id").alias("_id"))
-        .agg(F.collect_list("place.line_no").alias("stay"))
+        .groupBy("place.key")
+        .agg(F.collect_list(F.struct("place.doc_id", "place.line_no")).alias("stay"))
     )
 
     result = pa.struct({"text": pa.string(), "removed": pa.int64()})
@@ -298,9 +297,10 @@ def reduced_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             parts.append(pa.array(rows, result))
         return pa.concat_arrays(parts)
 
-    same = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    joined = rows.drop("text").join(stay, same, "left").dropDuplicates(["key", "doc_id"])
-    joined = joined.withColumn("new", reduced("row.text", "stay"))
+    # Both the hash and the doc_id tell documents apart; joining by the hash alone moves texts once.
+    own = F.filter("stay", lambda line: line["doc_id"].eqNullSafe(F.col("doc_id")))
+    joined = rows.drop("text").join(stay, "key", "left").dropDuplicates(["key", "doc_id"])
+    joined = joined.withColumn("new", reduced("row.text", F.transform(own, lambda line: line["line_no"])))
     return joined.select("row", F.col("new.text").alias("text"), F.col("new.removed").alias("removed_lines"))
 
 

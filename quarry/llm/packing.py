@@ -19,7 +19,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
-from quarry.llm.texts import blocks, split_words
+from quarry.llm.texts import blocks, kept, split_words
 
 PIECES = 4
 WINDOWS = 128
@@ -96,10 +95,9 @@ class WordEncoder:
         return flat[at + np.arange(len(at))], bounds
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
-    """One encoder for each tokenizer file in a Python worker."""
-    return WordEncoder(path)
+    """The encoder of a Python worker."""
+    return kept(WordEncoder, path)
 
 
 def cut_points(length: int, capacity: int) -> list[int]:
@@ -175,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, with_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for block in blocks(batch.column(1), ENCODED_BYTES):
+            for block in blocks(batch.column(1), ENCODED_BYTES, keep=True):
                 ids, bounds = encoder(tokenizer).texts(block, end)
                 rows, owners = [], []
                 for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False), first):

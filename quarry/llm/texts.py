@@ -7,13 +7,17 @@ once, so the cost per byte is a few array operations and no Python loop runs per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+T = TypeVar("T")
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -32,12 +36,33 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+_kept: dict[tuple, Any] = {}
+
+
+def kept(make: Callable[..., T], *args: Any) -> T:
+    """make(*args), made once and kept by this Python worker until a stage without use for it runs."""
+    if (make, *args) not in _kept:
+        _kept.clear()
+        _kept[make, *args] = make(*args)
+    return _kept[make, *args]
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, as other tasks share the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES, keep: bool = False) -> Iterator[pa.Array]:
     """Cut a text column into runs of about `size` bytes; nulls become empty texts.
 
-    A text is never cut, so one longer than `size` makes a run of its own.  After the last run
-    freed memory goes back to the system, as other tasks share the machine.
+    A text is never cut, so one longer than `size` makes a run of its own.  Unless `keep` is set,
+    the worker lets go of what kept() made for an earlier stage.
     """
+    if not keep:
+        _kept.clear()
     texts = texts.fill_null("")
     ends = text_bytes(texts)[1][1:] if len(texts) else []
     start = 0
@@ -46,7 +71,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, begun + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 @dataclass
