@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.session import run_folder
 
 #: So many steps are planned at once, and their result is then written.
-STEPS = 10
+STEPS = 4
 
 
 def walk_shares(edges: DataFrame, places: DataFrame, follow: float = 0.85, error: float = 1e-4) -> DataFrame:
