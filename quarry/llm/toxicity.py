@@ -1,27 +1,29 @@
 """Toxicity scores from the nearest labelled documents.
 
-Documents are compared by the exact cosine of their TF-IDF vectors over telling terms: words
-and word beginnings that labelled toxic documents use significantly more often than others.
+Documents are compared by the exact cosine of their TF-IDF vectors over all words and word
+beginnings of the labelled documents.  A term weighs the more, the more significantly toxic
+documents use it more often than others.
 The labelled documents' vectors lie in an inverted index cut into blocks.  The largest weight
 of a term in a block bounds every similarity there, so blocks are visited from the highest
-bound down until no later one can hold a closer neighbour; if the first few don't settle it, all
-documents are compared at once.  The neighbours vote with their
+bound down, until no later one can hold a closer neighbour.  The neighbours vote with their
 similarity; the share of toxic votes is turned into a probability by how labelled documents
 fared when they were scored without themselves.
 
 The index holds a bounded sample of the labelled documents, those with the smallest hash of
-doc_id; of exact copies one is taken.  Document frequencies cover all documents.  Labels without doc_id or class are left out.
+doc_id; exact copies count as one, toxic if any is labelled so.  Document frequencies cover all
+documents.  Labels without doc_id or class are left out.
 
-Null texts count as empty.  Documents without telling terms get the share of toxic documents
-among the labelled ones without such terms.  Of neighbours whose cosines differ by less than SAME
-any may count.
+Null texts count as empty.  Documents without any term of the index get the share of toxic
+documents among the labelled ones.  Of neighbours whose cosines differ by less than SAME any
+may count.  A very long text is scored whole, by one task.  Only doc_id and text are read, so
+other columns may have any name.
 Repeated rows are scored alike, without labels every score is zero, and an empty table gives
 an empty result.
 """
 
 from __future__ import annotations
 
-import math
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,14 +35,14 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import stored
 from quarry.llm.texts import blocks, split_words
 
-LABELLED = 20_000
-SIGNIFICANCE = 15.0
+LABELLED = 3_000
+TELLING = 0.1
 NEIGHBOURS = 15
 BLOCK = 64
-FIRST_BLOCKS = 4
 SAME = 1e-6
 PREFIXES = (4, 5)
 THRESHOLD = 0.3
+REMEMBERED = 20_000
 
 #: Letters, which include all bytes of non-ASCII characters, make up words; everything else parts them.
 APART = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
@@ -69,7 +71,7 @@ def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndar
         encoded = pa.concat_arrays(columns).dictionary_encode()
         terms, numbers = encoded.dictionary, encoded.indices.fill_null(-1).to_numpy()
     else:
-        numbers = np.concatenate([pc.index_in(c, terms).fill_null(-1).to_numpy() for c in columns])
+        numbers = pc.index_in(pa.concat_arrays(columns), terms).fill_null(-1).to_numpy()
     pairs = []
     for of_word in numbers.reshape(len(columns), -1):
         number = of_word[codes]
@@ -91,8 +93,8 @@ def _association(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other
     return np.where(toxic > uses * share, ratio, 0)
 
 
-def telling_terms(sample: DataFrame) -> list[str]:
-    """All terms that are significantly typical of toxic documents in sample (text, toxic)."""
+def sample_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """All terms of a sample (text, toxic) in order, and how telling of toxic documents each one is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,102 +107,106 @@ def telling_terms(sample: DataFrame) -> list[str]:
                 uses = np.bincount(numbers, minlength=len(terms))
                 yield pa.RecordBatch.from_arrays([terms, pa.array(of_toxic), pa.array(uses - of_toxic)], ["term", "toxic", "other"])
 
-    totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
-    if not totals.get(1) or not totals.get(0):
-        return []
+    totals = {row["toxic"]: row["count"] for row in sample.groupBy(F.expr("toxic = 1").alias("toxic")).count().collect()}
     used = sample.select("text", "toxic").mapInArrow(count, "term string, toxic bigint, other bigint").groupBy("term")
+    counted = used.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("term is not null").toArrow()
+    counted = counted.sort_by("term").combine_chunks()
+    terms, toxic, other = (pa.concat_arrays(counted[c].chunks) if len(counted) else pa.array([], t)
+                           for c, t in (("term", pa.string()), ("toxic", pa.int64()), ("other", pa.int64())))
+    if len(totals) < 2:
+        return terms, np.zeros(len(terms))
+    return terms, _association(toxic.to_numpy(), other.to_numpy(), totals[True], totals[False])
 
-    @F.arrow_udf("double")
-    def association(toxic: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array(_association(toxic.to_numpy(), other.to_numpy(), totals[1], totals[0]))
 
-    counted = used.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic > 1")
-    return sorted(row["term"] for row in counted.where(association("toxic", "other") >= SIGNIFICANCE).collect())
-
-
-def term_weights(docs: DataFrame, terms: list[str]) -> np.ndarray:
+def inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     """Inverse document frequencies of the terms over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, used, texts = pa.array(terms), np.zeros(len(terms), np.int64), 0
+        used, texts = np.zeros(len(terms), np.int64), 0
         for batch in batches:
             texts += batch.num_rows
             for block in blocks(batch.column(0)):
-                used += np.bincount(term_counts(block, chosen)[1], minlength=len(terms))
-        numbers = pa.array(np.arange(-1, len(terms)))
-        yield pa.RecordBatch.from_arrays([numbers, pa.array(np.r_[texts, used])], ["term", "documents"])
+                used += np.bincount(term_counts(block, terms)[1], minlength=len(terms))
+        found = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, found]), pa.array(np.r_[texts, used[found]])], ["term", "documents"])
 
     counted = docs.select("text").mapInArrow(count, "term bigint, documents bigint")
-    rows = counted.groupBy("term").agg(F.sum("documents").alias("documents")).collect()
-    found = {row["term"]: row["documents"] for row in rows}
-    used = np.array([found.get(i, 0) for i in range(len(terms))], np.float64)
-    return np.log((found.get(-1, 0) + 1) / (used + 1)) + 1
+    counted = counted.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    found = np.zeros(len(terms) + 1)
+    found[counted["term"].to_numpy()] = counted["documents"].to_numpy()
+    return np.log((found[-1] + 1) / (found[:-1] + 1)) + 1
 
 
-def unit_vectors(
-    owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, weights: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The TF-IDF vector of each text that has any term, of length one: text, terms, weights."""
+def unit_vectors(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each text's terms in its TF-IDF vector of length one."""
     values = (1 + np.log(counts)) * weights[terms]
-    cuts = np.flatnonzero(np.diff(owners)) + 1
-    for owner, term, value in zip(*(np.split(x, cuts) for x in (owners, terms, values)), strict=True):
-        if len(owner):
-            yield int(owner[0]), term, value / math.sqrt(float(value @ value))
+    return values / np.sqrt(np.bincount(owners, values * values))[owners] if len(values) else values
+
+
+def by_text(owners: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Cut columns where the owner changes: the owner, then its part of each column."""
+    cuts = np.r_[0, np.flatnonzero(np.diff(owners)) + 1, len(owners)].tolist()
+    for start, stop in zip(cuts, cuts[1:]):
+        if stop > start:
+            yield int(owners[start]), *(c[start:stop] for c in columns)
+
+
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    lengths = stops - starts
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 class BlockMaxIndex:
-    """Labelled vectors by term, with the largest weight of every term in every block of documents."""
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: list[int], terms: int) -> None:
-        order = sorted(range(len(vectors)), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), i))
-        self.order, self.labels = order, np.array([labels[i] for i in order], np.int64)
-        count = -(-len(order) // BLOCK)
-        self.bounds = np.zeros((terms, count), np.float32)
-        postings: list[dict[int, tuple[list[int], list[float]]]] = [{} for _ in range(terms)]
-        for place, i in enumerate(order):
-            block, inside = divmod(place, BLOCK)
-            for term, value in zip(*(x.tolist() for x in vectors[i]), strict=True):
-                self.bounds[term, block] = max(self.bounds[term, block], np.nextafter(np.float32(value), np.float32(2)))
-                places, values = postings[term].setdefault(block, ([], []))
-                places.append(inside)
-                values.append(value)
-        self.postings = [{b: (np.array(p), np.array(v)) for b, (p, v) in of.items()} for of in postings]
-        self.whole = [
-            (np.concatenate([p + b * BLOCK for b, (p, _) in of.items()]), np.concatenate([v for _, v in of.values()])) if of else None
-            for of in self.postings
-        ]
-
-    def _nearest_of_all(self, terms: np.ndarray, values: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
-        near = np.zeros(len(self.order))
-        for term, value in zip(terms.tolist(), values.tolist(), strict=True):
-            if self.whole[term]:
-                at, weights = self.whole[term]
-                near[at] += value * weights
-        if without >= 0:
-            near[without] = 0
-        least = np.partition(near, -k)[-k] - SAME if len(near) > k else 0
-        places = np.flatnonzero((near > 0) & (near >= least))
-        found = near[places].round(9)
-        best = np.lexsort((places, -found))[:k]
-        return places[best], found[best]
+    """Vectors by term, with the largest weight of every term in every block of documents.
+
+    The postings lie in order of term and place.  Those of one term in one block make a run.
+    """
+
+    def __init__(self, owners: np.ndarray, terms: np.ndarray, values: np.ndarray, labels: np.ndarray, count: int) -> None:
+        """Document owners[i], which has labels[owners[i]], has terms[i], below count, with weight values[i]."""
+        strongest = np.full(len(labels), -1)
+        rising = np.argsort(values, kind="stable")
+        strongest[owners[rising]] = terms[rising]
+        self.order = np.argsort(strongest, kind="stable")
+        self.labels = labels[self.order]
+        places = np.argsort(self.order)[owners]
+        sort = np.lexsort((places, terms))
+        self.places, self.values, terms = places[sort].astype(np.int32), values[sort], terms[sort]
+        runs = terms * (len(labels) // BLOCK + 1) + self.places // BLOCK
+        begins = np.flatnonzero(np.diff(runs, prepend=-1))
+        self.begins = np.r_[begins, len(runs)]
+        self.blocks = self.places[begins] // BLOCK
+        self.largest = np.maximum.reduceat(self.values, begins) if len(begins) else self.values
+        self.runs = np.searchsorted(terms[begins], np.arange(count + 1))
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest documents, `without` one of them."""
-        bounds = values @ self.bounds[terms]
-        places, found = np.zeros(0, np.int64), np.zeros(0)
-        for visited, block in enumerate(np.argsort(-bounds, kind="stable").tolist()):
-            if bounds[block] <= 0 or (len(found) == k and bounds[block] <= found[-1] + SAME):
+        first, last = self.runs[terms], self.runs[terms + 1]
+        runs, values = ranges(first, last), np.repeat(values, last - first)
+        blocks_of = self.blocks[runs]
+        bounds = np.bincount(blocks_of, values * self.largest[runs], -(-len(self.labels) // BLOCK))
+        falling = np.argsort(-bounds, kind="stable")
+        places, found, start = np.zeros(0, np.int64), np.zeros(0), 0
+        while start < len(falling):
+            least = found[-1] + SAME if len(found) == k else 0
+            # As many blocks at once as have been visited before, if they can still hold neighbours.
+            visit = falling[start : 2 * start + 1]
+            visit = visit[bounds[visit] > least]
+            if not len(visit):
                 break
-            if visited == FIRST_BLOCKS:
-                return self._nearest_of_all(terms, values, k, without)
-            near = np.zeros(BLOCK)
-            for term, value in zip(terms.tolist(), values.tolist(), strict=True):
-                if block in self.postings[term]:
-                    at, weights = self.postings[term][block]
-                    near[at] += value * weights
-            here = np.flatnonzero(near)
-            here = here[here + block * BLOCK != without]
-            places, found = np.r_[places, here + block * BLOCK], np.r_[found, near[here].round(9)]
+            start += len(visit)
+            chosen = np.zeros(len(bounds), bool)
+            chosen[visit] = True
+            chosen = np.flatnonzero(chosen[blocks_of])
+            begin, end = self.begins[runs[chosen]], self.begins[runs[chosen] + 1]
+            postings = ranges(begin, end)
+            near = np.bincount(self.places[postings], np.repeat(values[chosen], end - begin) * self.values[postings])
+            if 0 <= without < len(near):
+                near[without] = 0
+            here = np.flatnonzero(near > (least - 2 * SAME if least else 0))
+            places, found = np.r_[places, here], np.r_[found, near[here].round(9)]
             best = np.lexsort((places, -found))[:k]
             places, found = places[best], found[best]
         return places, found
@@ -226,25 +232,28 @@ def calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
 class Scorer:
     """Everything a task needs to score texts."""
 
-    def __init__(self, rows: list[tuple[int, int, list[int], list[float]]], terms: list[str], weights: np.ndarray, none: float) -> None:
-        vectors = [(np.array(t), np.array(v)) for _, _, t, v in rows]
-        self.terms, self.weights, self.none = pa.array(terms, pa.string()), weights, none
-        self.index = BlockMaxIndex(vectors, [toxic for _, toxic, _, _ in rows], len(terms))
-        self.ids = np.array([rows[i][0] for i in self.index.order], np.int64)
-        votes = [self.index.vote(*vectors[i], NEIGHBOURS, place)[0] for place, i in enumerate(self.index.order)]
-        self.votes, self.chances = calibration(np.array(votes), self.index.labels) if votes else (np.zeros(1), np.zeros(1))
+    def __init__(self, sample: pa.Table, terms: pa.Array, weights: np.ndarray) -> None:
+        """sample has doc_id, toxic, and the numbers and weights of each document's terms."""
+        column = lambda name: pa.concat_arrays(sample[name].chunks) if len(sample) else pa.array([], sample.schema.field(name).type)
+        numbers, values, labels = column("terms"), column("weights"), column("toxic").to_numpy().astype(np.int64)
+        owners, numbers, values = pc.list_parent_indices(numbers).to_numpy(), numbers.flatten().to_numpy(), values.flatten().to_numpy()
+        self.terms, self.weights = terms, weights
+        self.none = float(labels.mean()) if len(labels) else 0.0
+        self.index = BlockMaxIndex(owners, numbers.astype(np.int64), values, labels, len(terms))
+        self.ids = column("doc_id").to_numpy()[self.index.order]
+        place_of = np.argsort(self.index.order)
+        votes = [(self.index.vote(t, v, NEIGHBOURS, place_of[i])[0], labels[i]) for i, t, v in by_text(owners, numbers, values)]
+        self.votes, self.chances = calibration(*np.array(votes).T) if votes else (np.zeros(1), np.zeros(1))
         self.seen: dict[bytes, tuple[float, list[int]]] = {}
 
     def texts(self, texts: pa.Array) -> tuple[list[float], list[list[int]]]:
         """Scores and the doc_ids of the neighbours they rest on."""
         scores, evidence = [self.none] * len(texts), [[] for _ in range(len(texts))]
-        if not len(self.ids):
-            return scores, evidence
         owners, numbers, counts, _ = term_counts(texts, self.terms)
-        for text, terms, values in unit_vectors(owners, numbers, counts, self.weights):
-            key = terms.tobytes() + values.tobytes()
+        for text, terms, values in by_text(owners, numbers, unit_vectors(owners, numbers, counts, self.weights)):
+            key = hashlib.blake2b(terms.tobytes() + values.tobytes(), digest_size=16).digest()
             if key not in self.seen:
-                if len(self.seen) >= 100_000:
+                if len(self.seen) >= REMEMBERED:
                     self.seen.clear()
                 vote, places = self.index.vote(terms, values, NEIGHBOURS)
                 self.seen[key] = float(np.interp(vote, self.votes, self.chances)), self.ids[places].tolist()
@@ -256,31 +265,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Texts of at most `most` labelled documents: doc_id, text, toxic."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
 def fitted_scorer(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Scorer:
     """Fit a scorer on labels (doc_id, toxic) of documents."""
     sample = stored(labelled_sample(docs, labels, most), "labelled")
-    terms = telling_terms(sample)
-    weights = term_weights(docs, terms) if terms else np.zeros(0)
-    chosen = pa.array(terms, pa.string())
+    terms, telling = sample_terms(sample)
+    weights = inverse_frequencies(docs, terms) * (1 + TELLING * telling) if len(terms) else telling
 
     @F.arrow_udf("struct<terms:array<int>,weights:array<double>>")
     def vectors(texts: pa.Array) -> pa.Array:
-        rows = []
+        parts = []
         for block in blocks(texts):
-            found = [{"terms": [], "weights": []} for _ in range(len(block))]
-            if terms:
-                for text, numbers, values in unit_vectors(*term_counts(block, chosen)[:3], weights):
-                    found[text] = {"terms": numbers.tolist(), "weights": values.tolist()}
-            rows += found
-        return pa.array(rows, pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())}))
-
-    rated = stored(sample.select("doc_id", "toxic", vectors("text").alias("v")), "labelled-vectors")
-    none = rated.where(F.size("v.terms") == 0).agg(F.avg("toxic")).first()[0] or 0.0
-    rows = rated.where(F.size("v.terms") > 0).orderBy("doc_id").select("doc_id", "toxic", "v.terms", "v.weights").collect()
-    return Scorer([tuple(row) for row in rows], terms, weights, float(none))
+            owners, numbers, counts, _ = term_counts(block, terms)
+            bounds = pa.array(np.searchsorted(owners, np.arange(len(block) + 1)).astype(np.int32))
+            columns = pa.array(numbers.astype(np.int32)), pa.array(unit_vectors(owners, numbers, counts, weights), pa.float64())
+            parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, c) for c in columns], ["terms", "weights"]))
+        return pa.concat_arrays(parts)
+
+    rated = sample.select("doc_id", "toxic", vectors("text").alias("v")).select("doc_id", "toxic", "v.terms", "v.weights")
+    return Scorer(rated.toArrow().sort_by("doc_id"), terms, weights)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = LABELLED) -> DataFrame:

@@ -243,17 +243,55 @@ def test_digests_of_short_texts_stay_alike_after_an_edit(size, longer):
 
 
 def test_block_max_search_is_exact():
-    rng, vectors = np.random.default_rng(0), []
-    for _ in range(400):
-        terms = np.sort(rng.choice(40, rng.integers(1, 6), replace=False))
-        values = rng.random(len(terms)) + 0.1
-        vectors.append((terms, values / np.sqrt(values @ values)))
-    index, table = toxicity.BlockMaxIndex(vectors, [0] * 400, 40), np.zeros((400, 40))
-    for place, i in enumerate(index.order):
-        table[place, vectors[i][0]] = vectors[i][1]
-    for terms, values in vectors[:80]:
-        near = np.sort(table[:, terms] @ values)[::-1][:15]
-        assert index.nearest(terms, values, 15)[1] == pytest.approx(near[near > 0], abs=1e-5)
+    rng, table = np.random.default_rng(0), np.zeros((400, 40))
+    for row in table:
+        terms = rng.choice(40, rng.integers(0, 6), replace=False)
+        row[terms] = rng.random(len(terms)) + 0.1
+    table /= np.maximum(np.sqrt((table * table).sum(1, keepdims=True)), 1e-9)
+    owners, terms = np.nonzero(table)
+    index = toxicity.BlockMaxIndex(owners, terms, table[owners, terms], np.zeros(400, int), 40)
+    for i, row in enumerate(table[:80]):
+        near = table[index.order] @ row
+        near[index.order == i] = 0
+        places, found = index.nearest(np.flatnonzero(row), row[row > 0], 15, int(np.flatnonzero(index.order == i)[0]))
+        assert found == pytest.approx(np.sort(near[near > 0])[::-1][:15], abs=1e-6)
+        assert found == pytest.approx(near[places], abs=1e-6)
+
+
+def test_neighbours_of_texts_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = {i: some_text(rng, rng.randint(1, 80)) + " gloopface" * (i % 7 == 0) for i in range(300)} | {300: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    scorer = toxicity.fitted_scorer(docs, docs.selectExpr("doc_id", "int(doc_id % 7 = 0) toxic"))
+
+    def counts(text: str) -> Counter:
+        words = re.findall(r"[a-zé]+", text.lower())
+        return Counter(t for w in words for t in [w, *(w[:n] + "*" for n in (4, 5) if len(w) >= n)])
+
+    used = Counter(t for text in texts.values() for t in counts(text))
+    toxic = Counter(t for i, text in texts.items() if i % 7 == 0 for t in counts(text))
+    assert [t.strip() for t in scorer.terms.to_pylist()] == sorted(used)
+    all_toxic = sum(i % 7 == 0 for i in texts)
+
+    def weight(term: str) -> float:
+        table = [(toxic[term], all_toxic), (used[term] - toxic[term], 301 - all_toxic)]
+        ratio = 0.0
+        for seen, all_ in table:
+            for part, share in ((seen, used[term] / 301), (all_ - seen, 1 - used[term] / 301)):
+                ratio += 2 * part * np.log(part / (all_ * share)) if part else 0
+        return (np.log(302 / (used[term] + 1)) + 1) * (1 + 0.1 * ratio * (toxic[term] > used[term] * all_toxic / 301))
+
+    weights = {t: weight(t) for t in used}
+    vectors = {i: {t: (1 + np.log(n)) * weights[t] for t, n in counts(text).items()} for i, text in texts.items()}
+
+    def cosine(a: dict, b: dict) -> float:
+        lengths = [np.sqrt(sum(v * v for v in x.values())) for x in (a, b)]
+        return sum(v * b.get(t, 0) for t, v in a.items()) / max(1e-9, lengths[0] * lengths[1])
+
+    evidence = scorer.texts(pa.array([texts[i] for i in range(0, 301, 10)]))[1]
+    for i, found in zip(range(0, 301, 10), evidence, strict=True):
+        near = sorted((cosine(vectors[i], v) for v in vectors.values()), reverse=True)[:15]
+        assert [cosine(vectors[i], vectors[j]) for j in found] == pytest.approx([n for n in near if n > 0], abs=1e-5)
 
 
 def test_toxicity_on_held_out_documents(spark):
