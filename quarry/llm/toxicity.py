@@ -5,8 +5,8 @@ beginnings of the labelled documents.  A term weighs the more, the more signific
 documents use it more often than others.
 The labelled documents' vectors lie in an inverted index cut into blocks.  The largest weight
 of a term in a block bounds every similarity there, so blocks are visited from the highest
-bound down, until no later one can hold a closer neighbour.  The neighbours vote with their
-similarity; the share of toxic votes is turned into a probability by how labelled documents
+bound down, until no later one can hold a closer neighbour.  Terms that many documents use
+bound little; their weights fill a matrix instead.  The neighbours vote with their similarity; the share of toxic votes is turned into a probability by how labelled documents
 fared when they were scored without themselves.
 
 The index holds a bounded sample of the labelled documents, those with the smallest hash of
@@ -14,8 +14,7 @@ doc_id; exact copies count as one, toxic if any is labelled so.  Document freque
 documents.  Labels without doc_id or class are left out.
 
 Null texts count as empty.  Documents without any term of the index get the share of toxic
-documents among the labelled ones.  Of neighbours whose cosines differ by less than SAME any
-may count.  A very long text is scored whole, by one task.  Only doc_id and text are read, so
+documents among the labelled ones.  Of equally close neighbours any may count.  A very long text is scored whole, by one task.  Only doc_id and text are read, so
 other columns may have any name.
 Repeated rows are scored alike, without labels every score is zero, and an empty table gives
 an empty result.
@@ -35,12 +34,13 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import stored
 from quarry.llm.texts import blocks, split_words
 
-LABELLED = 3_000
+LABELLED = 2_500
 TELLING = 0.1
 NEIGHBOURS = 15
-BLOCK = 64
-SAME = 1e-6
-PREFIXES = (4, 5)
+BLOCK = 256
+COMMON = 0.05
+TOGETHER = 128
+PREFIXES = (5,)
 THRESHOLD = 0.3
 REMEMBERED = 20_000
 
@@ -138,9 +138,13 @@ def inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
 
 
 def unit_vectors(owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weight of each text's terms in its TF-IDF vector of length one."""
+    """The weight of each text's terms in its TF-IDF vector of length one.
+
+    Weights are multiples of 2^-26, so that cosines are the same in whatever order they are summed.
+    """
     values = (1 + np.log(counts)) * weights[terms]
-    return values / np.sqrt(np.bincount(owners, values * values))[owners] if len(values) else values
+    lengths = np.sqrt(np.bincount(owners, values * values))
+    return np.ldexp(np.rint(np.ldexp(values / lengths[owners], 26)), -26) if len(values) else values
 
 
 def by_text(owners: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -162,6 +166,7 @@ class BlockMaxIndex:
     """Vectors by term, with the largest weight of every term in every block of documents.
 
     The postings lie in order of term and place.  Those of one term in one block make a run.
+    Terms that more than a share COMMON of the documents have are rows of a matrix instead.
     """
 
     def __init__(self, owners: np.ndarray, terms: np.ndarray, values: np.ndarray, labels: np.ndarray, count: int) -> None:
@@ -172,25 +177,34 @@ class BlockMaxIndex:
         self.order = np.argsort(strongest, kind="stable")
         self.labels = labels[self.order]
         places = np.argsort(self.order)[owners]
+
+        common = np.bincount(terms, minlength=count) > COMMON * len(labels)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), len(labels)))
+        inside = common[terms]
+        self.matrix[self.row[terms[inside]], places[inside]] = values[inside]
+
+        places, terms, values = places[~inside], terms[~inside], values[~inside]
         sort = np.lexsort((places, terms))
         self.places, self.values, terms = places[sort].astype(np.int32), values[sort], terms[sort]
-        runs = terms * (len(labels) // BLOCK + 1) + self.places // BLOCK
+        self.heads = np.arange(0, len(labels), BLOCK)
+        runs = terms * (len(self.heads) + 1) + self.places // BLOCK
         begins = np.flatnonzero(np.diff(runs, prepend=-1))
         self.begins = np.r_[begins, len(runs)]
         self.blocks = self.places[begins] // BLOCK
         self.largest = np.maximum.reduceat(self.values, begins) if len(begins) else self.values
         self.runs = np.searchsorted(terms[begins], np.arange(count + 1))
 
-    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest documents, `without` one of them."""
+    def _nearest(self, terms: np.ndarray, values: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest documents, if common terms alone make them as near as `near` says."""
         first, last = self.runs[terms], self.runs[terms + 1]
         runs, values = ranges(first, last), np.repeat(values, last - first)
         blocks_of = self.blocks[runs]
-        bounds = np.bincount(blocks_of, values * self.largest[runs], -(-len(self.labels) // BLOCK))
+        bounds = np.maximum.reduceat(near, self.heads) + np.bincount(blocks_of, values * self.largest[runs], len(self.heads))
         falling = np.argsort(-bounds, kind="stable")
         places, found, start = np.zeros(0, np.int64), np.zeros(0), 0
         while start < len(falling):
-            least = found[-1] + SAME if len(found) == k else 0
+            least = found[-1] if len(found) == k else 0
             # As many blocks at once as have been visited before, if they can still hold neighbours.
             visit = falling[start : 2 * start + 1]
             visit = visit[bounds[visit] > least]
@@ -199,22 +213,31 @@ class BlockMaxIndex:
             start += len(visit)
             chosen = np.zeros(len(bounds), bool)
             chosen[visit] = True
-            chosen = np.flatnonzero(chosen[blocks_of])
-            begin, end = self.begins[runs[chosen]], self.begins[runs[chosen] + 1]
+            of_runs = np.flatnonzero(chosen[blocks_of])
+            begin, end = self.begins[runs[of_runs]], self.begins[runs[of_runs] + 1]
             postings = ranges(begin, end)
-            near = np.bincount(self.places[postings], np.repeat(values[chosen], end - begin) * self.values[postings])
-            if 0 <= without < len(near):
-                near[without] = 0
-            here = np.flatnonzero(near > (least - 2 * SAME if least else 0))
-            places, found = np.r_[places, here], np.r_[found, near[here].round(9)]
+            more = np.repeat(values[of_runs], end - begin) * self.values[postings]
+            sums = near + np.bincount(self.places[postings], more, len(near))
+            here = np.flatnonzero((sums > least) & np.repeat(chosen, BLOCK)[: len(near)])
+            places, found = np.r_[places, here], np.r_[found, sums[here]]
             best = np.lexsort((places, -found))[:k]
             places, found = places[best], found[best]
         return places, found
 
-    def vote(self, terms: np.ndarray, values: np.ndarray, k: int, without: int = -1) -> tuple[float, np.ndarray]:
-        """The share of toxic votes among the k nearest, each worth its cosine, and their places."""
-        places, near = self.nearest(terms, values, k, without)
-        return (float(near @ self.labels[places] / near.sum()) if len(near) else 0.5), places
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the k documents nearest to each vector (terms, weights)."""
+        for start in range(0, len(vectors), TOGETHER):
+            some = vectors[start : start + TOGETHER]
+            common = np.zeros((len(some), len(self.matrix)))
+            for weights, (terms, values) in zip(common, some, strict=True):
+                rows = self.row[terms]
+                weights[rows[rows >= 0]] = values[rows >= 0]
+            for (terms, values), near in zip(some, common @ self.matrix, strict=True):
+                yield self._nearest(terms, values, near, k)
+
+    def vote(self, places: np.ndarray, near: np.ndarray) -> float:
+        """The share of toxic votes among neighbours, each worth its cosine."""
+        return float(near @ self.labels[places] / near.sum()) if len(near) else 0.5
 
 
 def calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,8 +264,11 @@ class Scorer:
         self.none = float(labels.mean()) if len(labels) else 0.0
         self.index = BlockMaxIndex(owners, numbers.astype(np.int64), values, labels, len(terms))
         self.ids = column("doc_id").to_numpy()[self.index.order]
-        place_of = np.argsort(self.index.order)
-        votes = [(self.index.vote(t, v, NEIGHBOURS, place_of[i])[0], labels[i]) for i, t, v in by_text(owners, numbers, values)]
+        place_of, known = np.argsort(self.index.order), list(by_text(owners, numbers, values))
+        votes = []
+        for (i, *_), (places, near) in zip(known, self.index.nearest([v for _, *v in known], NEIGHBOURS + 1), strict=True):
+            others = np.flatnonzero(places != place_of[i])[:NEIGHBOURS]
+            votes.append((self.index.vote(places[others], near[others]), labels[i]))
         self.votes, self.chances = calibration(*np.array(votes).T) if votes else (np.zeros(1), np.zeros(1))
         self.seen: dict[bytes, tuple[float, list[int]]] = {}
 
@@ -250,14 +276,18 @@ class Scorer:
         """Scores and the doc_ids of the neighbours they rest on."""
         scores, evidence = [self.none] * len(texts), [[] for _ in range(len(texts))]
         owners, numbers, counts, _ = term_counts(texts, self.terms)
-        for text, terms, values in by_text(owners, numbers, unit_vectors(owners, numbers, counts, self.weights)):
-            key = hashlib.blake2b(terms.tobytes() + values.tobytes(), digest_size=16).digest()
-            if key not in self.seen:
-                if len(self.seen) >= REMEMBERED:
-                    self.seen.clear()
-                vote, places = self.index.vote(terms, values, NEIGHBOURS)
-                self.seen[key] = float(np.interp(vote, self.votes, self.chances)), self.ids[places].tolist()
+        keys, fresh = {}, {}
+        for text, *vector in by_text(owners, numbers, unit_vectors(owners, numbers, counts, self.weights)):
+            keys[text] = hashlib.blake2b(b"".join(x.tobytes() for x in vector), digest_size=16).digest()
+            if keys[text] not in self.seen:
+                fresh[keys[text]] = vector
+        for key, (places, near) in zip(fresh, self.index.nearest(list(fresh.values()), NEIGHBOURS), strict=True):
+            score = float(np.interp(self.index.vote(places, near), self.votes, self.chances))
+            self.seen[key] = score, self.ids[places].tolist()
+        for text, key in keys.items():
             scores[text], evidence[text] = self.seen[key]
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
         return scores, evidence
 
 

@@ -245,17 +245,17 @@ def test_digests_of_short_texts_stay_alike_after_an_edit(size, longer):
 def test_block_max_search_is_exact():
     rng, table = np.random.default_rng(0), np.zeros((400, 40))
     for row in table:
-        terms = rng.choice(40, rng.integers(0, 6), replace=False)
+        terms = np.unique((40 * rng.random(rng.integers(0, 6)) ** 3).astype(int))
         row[terms] = rng.random(len(terms)) + 0.1
     table /= np.maximum(np.sqrt((table * table).sum(1, keepdims=True)), 1e-9)
     owners, terms = np.nonzero(table)
     index = toxicity.BlockMaxIndex(owners, terms, table[owners, terms], np.zeros(400, int), 40)
-    for i, row in enumerate(table[:80]):
+    assert 0 < len(index.matrix) < 40
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in table]
+    for row, (places, found) in zip(table, index.nearest(vectors, 15), strict=True):
         near = table[index.order] @ row
-        near[index.order == i] = 0
-        places, found = index.nearest(np.flatnonzero(row), row[row > 0], 15, int(np.flatnonzero(index.order == i)[0]))
-        assert found == pytest.approx(np.sort(near[near > 0])[::-1][:15], abs=1e-6)
-        assert found == pytest.approx(near[places], abs=1e-6)
+        assert found == pytest.approx(np.sort(near[near > 0])[::-1][:15])
+        assert found == pytest.approx(near[places])
 
 
 def test_neighbours_of_texts_equal_brute_force(spark):
@@ -266,7 +266,7 @@ def test_neighbours_of_texts_equal_brute_force(spark):
 
     def counts(text: str) -> Counter:
         words = re.findall(r"[a-zé]+", text.lower())
-        return Counter(t for w in words for t in [w, *(w[:n] + "*" for n in (4, 5) if len(w) >= n)])
+        return Counter(t for w in words for t in [w, *(w[:n] + "*" for n in (5,) if len(w) >= n)])
 
     used = Counter(t for text in texts.values() for t in counts(text))
     toxic = Counter(t for i, text in texts.items() if i % 7 == 0 for t in counts(text))
