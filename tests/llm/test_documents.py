@@ -242,7 +242,8 @@ def test_digests_of_short_texts_stay_alike_after_an_edit(size, longer):
     assert digests.likeness(one, changed) > 0.4 > 0.2 > digests.likeness(one, unlike)
 
 
-def test_block_max_search_is_exact():
+def test_block_max_search_is_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
     rng, table = np.random.default_rng(0), np.zeros((400, 40))
     for row in table:
         terms = np.unique((40 * rng.random(rng.integers(0, 6)) ** 3).astype(int))
