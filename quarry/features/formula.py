@@ -54,18 +54,25 @@ def term_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     return global_positions(terms, ["column", "term"], "slot")
 
 
+#: Dictionaries of at most so many terms are sent to every task instead of moving the rows to them.
+SENT_TERMS = 50_000
+
+
 def dictionary_features(df: DataFrame, label: str, numeric: list[str], text: list[str], keep: list[str]) -> DataFrame:
     """Every input column in one sparse vector, with an indexed label.
 
     Suited to "label ~ everything else" over id-like text columns.  Numbers come first in the
     vector; then each distinct text of each column has a slot of its own, which no other shares.
-    Nulls have no entry.
+    Nulls have no entry.  Columns with few terms are looked up first, so that their texts needn't
+    move with the rows when the others are.
     """
     indexed = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc").fit(df).transform(df)
     terms = term_dictionary(df, text)
-    size = len(numeric) + terms.count()
-    for i, c in enumerate(text):
+    counts = {r["column"]: r["count"] for r in terms.groupBy("column").count().collect()}
+    size = len(numeric) + sum(counts.values())
+    for i, c in sorted(enumerate(text), key=lambda x: counts.get(x[1], 0)):
         slots = terms.where(F.col("column") == c).select(F.col("term").alias(f"_term{i}"), (F.col("slot") + len(numeric)).cast("int").alias(f"_slot{i}"))
+        slots = F.broadcast(slots) if counts.get(c, 0) <= SENT_TERMS else slots
         indexed = indexed.join(slots, F.col(c) == F.col(f"_term{i}"), "left")
     entries = [F.struct(F.lit(i).alias("at"), F.col(c).cast("double").alias("value")) for i, c in enumerate(numeric)]
     entries += [F.struct(F.col(f"_slot{i}").alias("at"), F.lit(1.0).alias("value")) for i in range(len(text))]

@@ -129,3 +129,17 @@ ORACLES = [
 def test_matches_reference_sql(spark, data_root, job, sql, folder):
     tables = os.path.join(data_root, folder)
     assert_matches(job(spark, tables), tables, sql)
+
+
+def test_short_dictionaries_are_sent_to_the_rows(spark):
+    # Made-up rows; the session's own limit for sending tables is off.
+    df = spark.createDataFrame([("x", "a", 2.0), ("y", "b", 0.0)], "label_text string, p string, n double")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = formula.dictionary_features(df, "label_text", ["n"], ["p"], ["p"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
