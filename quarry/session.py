@@ -55,3 +55,12 @@ def case_sensitive(spark: SparkSession) -> SparkSession:
     other = spark.newSession()
     other.conf.set("spark.sql.caseSensitive", "true")
     return other
+
+
+#: Rows for one partition, about, when a job decides how many there are.
+PARTITION_ROWS = 1_000_000
+
+
+def partitions_for(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or more if they would hold over PARTITION_ROWS rows each."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // PARTITION_ROWS))
