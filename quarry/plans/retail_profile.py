@@ -9,7 +9,7 @@ from quarry.operators import profiling
 from quarry.operators.ordering import last_rows, ntile, slice_rows
 from quarry.operators.sampling import seeded_sample, split_shares
 from quarry.plans.retail_sales import LINE_COLUMNS, lines
-from quarry.session import read_table
+from quarry.session import partitions_for, read_table
 
 # ---------------------------------------------------------------- statistics
 
@@ -166,8 +166,8 @@ def customer_hash_partitions(spark: SparkSession, tables_dir: str, partitions: i
     instead of piling into the partition of the null key.  ``partition_id`` shows
     where each line landed.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     df = lines(spark, tables_dir)
+    n = partitions or partitions_for(df)
     key = F.coalesce(
         F.concat(F.lit("c:"), F.col("customer_id").cast("string")), F.concat(F.lit("g:"), F.col("invoice_no"))
     )

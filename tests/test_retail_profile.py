@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
+from quarry import session
 from quarry.operators import ordering
 from quarry.operators.ordering import global_positions, ntile
 from quarry.plans import retail_profile as P
@@ -149,3 +150,10 @@ def test_cardinality_counts_nulls_and_empty_tables(spark):
     assert sorted((r.column_name, r.distinct_values) for r in empty) == [("s", 0), ("x", 0)]
     approx = {r.column_name: r.distinct_values for r in column_cardinality(df, approximate=True).collect()}
     assert approx == {"s": 3, "x": 3}
+
+
+def test_large_tables_get_more_partitions(spark, tables, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 20)
+    parts = -(-lines(spark, tables).count() // 20)
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert P.customer_hash_partitions(spark, tables).rdd.getNumPartitions() == parts
