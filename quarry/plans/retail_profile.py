@@ -175,8 +175,13 @@ def customer_hash_partitions(spark: SparkSession, tables_dir: str, partitions: i
 
 
 def retail_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct line over all nine columns (nulls equal to nulls)."""
-    return lines(spark, tables_dir).distinct()
+    """One row per distinct line over all nine columns (nulls equal to nulls).
+
+    Few lines are repeated, so they are dealt out before any are compared: a task then holds only
+    the lines of its own partition.  Prices stay out of the key, since 0.0 and -0.0 are equal.
+    """
+    df = lines(spark, tables_dir)
+    return df.repartition(partitions_for(df), *[c for c in df.columns if c != "unit_price"]).distinct()
 
 
 RETAIL_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM retail_lines"

@@ -157,3 +157,9 @@ def test_large_tables_get_more_partitions(spark, tables, monkeypatch):
     parts = -(-lines(spark, tables).count() // 20)
     assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert P.customer_hash_partitions(spark, tables).rdd.getNumPartitions() == parts
+
+
+def test_repeated_lines_are_compared_after_they_are_dealt_out(spark, tables):
+    plan = P.retail_line_dedup(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    # A plan reads from its last step up: every comparison stands above the only exchange.
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
