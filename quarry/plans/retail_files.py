@@ -48,13 +48,13 @@ FROM retail_lines
 
 def load_daily_files(spark: SparkSession, root: str, view: str = "retail_daily") -> DataFrame:
     """Read every daily CSV drop under ``root`` (``file_date=YYYY-MM-DD`` folders) in one
-    scan, with a header and inferred types, and register it as a view.
+    scan, with a header and inferred types, and register it as a view.  Files may be compressed.
 
     Types are then pinned to the invoice-line schema: inference may pick int for
     customer ids, and invoice numbers stay text because of
     cancellation prefixes.
     """
-    found = f"{root}/file_date=*/*.csv"
+    found = f"{root}/file_date=*/*.csv{{,.gz}}"
     clock = spark.newSession()
     clock.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
     inferred = files.read_csv(clock, found, infer_schema=True, basePath=root).schema

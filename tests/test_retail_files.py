@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from quarry.plans import retail_files as R
-from quarry.sources import export_text
+from quarry.plans.retail_sales import lines
+from quarry.session import run_folder
+from quarry.sources import export_text, files
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -112,3 +114,14 @@ def test_date_texts_parse_by_pattern(spark):
     assert b.iso_from_p1 == dt.date(2024, 5, 10) and b.us_padded == dt.datetime(2024, 10, 5, 7, 5)
     c = rows["2/30/2024 1:00"]
     assert c.iso_date is None and c.p1_date is None and c.us_timestamp is None
+
+
+def test_daily_files_may_be_compressed(spark, tables):
+    root = run_folder(spark, "compressed-days")
+    days = lines(spark, tables).where("file_date < date'2024-01-01'")
+    early, late = (days.where(f"day(file_date) {sign} 15").coalesce(1) for sign in ("<=", ">"))
+    files.write_csv(early, root, partition_by=["file_date"])
+    files.write_csv(late, root, mode="append", partition_by=["file_date"], compression="gzip")
+    loaded = R.load_daily_files(spark, root, "compressed_days")
+    assert late.count() > 0 and loaded.count() == days.count()
+    assert loaded.select("invoice_no", "quantity", "file_date").exceptAll(days.select("invoice_no", "quantity", "file_date")).isEmpty()
