@@ -7,9 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import pairs
 from quarry.operators.networks import walk_shares
 from quarry.operators.pairs import joint_counts
 from quarry.plans import flights
@@ -30,6 +32,19 @@ def test_a_long_invoice_is_spread_over_tasks(spark):
     assert found.count() == 3000 * 2999 // 2
 
 
+def test_pairs_of_many_groups_are_added_up_before_they_are_sent_on(monkeypatch):
+    lists = [[str(i) for i in range(30)]] * 2000
+    columns = [pa.array(lists), pa.array([[]] * len(lists), pa.list_(pa.string())), pa.array([True] * len(lists))]
+    batches = pa.table(columns, ["items", "others", "within"]).to_batches(100)
+    found = pa.Table.from_batches(pairs.count_batches(iter(batches)))
+    assert found.num_rows == 30 * 29 // 2 and set(found["shared"].to_pylist()) == {2000}
+    monkeypatch.setattr(pairs, "COUNTED", 10_000)
+    monkeypatch.setattr(pairs, "LISTED", 100)
+    parts = pa.Table.from_batches(pairs.count_batches(iter(batches)))
+    sums = parts.group_by(["first", "second"]).aggregate([("shared", "sum")])
+    assert parts.num_rows > sums.num_rows == 30 * 29 // 2 and set(sums["shared_sum"].to_pylist()) == {2000}
+
+
 def direct_shares(edges: list[tuple[str, str, int]], places: list[str], follow: float = 0.85) -> dict[str, float]:
     n, at = len(places), {p: i for i, p in enumerate(places)}
     flow = np.zeros((n, n))
