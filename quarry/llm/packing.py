@@ -65,7 +65,10 @@ class WordEncoder:
 
     def words(self, words: list[str]) -> list[bytes]:
         """The 32-bit ids of each word."""
-        new = [w for w in words if w not in self.known]
+        found = list(map(self.known.get, words))
+        if None not in found:
+            return found
+        new = [w for w, ids in zip(words, found, strict=True) if ids is None]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {w: self.known[w] for w in words if w in self.known}
         plain = [w for w in new if MARK not in w]
@@ -76,14 +79,14 @@ class WordEncoder:
             raw = ids.tobytes()
             self.known.update((w, raw[a + 4 : b]) for w, a, b in zip(run, [-4, *stops[:-1]], stops, strict=True))
         self.known.update((w, self.encode(w).tobytes()) for w in new if MARK in w)
-        return [self.known[w] for w in words]
+        return list(map(self.known.__getitem__, words))
 
     def texts(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by `end`, and where each text starts and the last ends."""
         whole = pc.match_substring_regex(texts, self.special, ignore_case=True)
         words = split_words(pc.if_else(whole, texts, pc.replace_substring_regex(texts, WORD_END, r"\1 \2")))
         codes, distinct = words.coded()
-        ids = [*self.words(distinct.to_pylist()), np.uint32(end).tobytes()]
+        ids = [*self.words(distinct.to_numpy(zero_copy_only=False).tolist()), np.uint32(end).tobytes()]
         counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         codes = np.insert(codes, words.bounds[1:], len(ids) - 1)

@@ -98,6 +98,29 @@ def test_words_encoded_in_runs_give_the_ids_of_whole_texts():
             assert ids[a:b].tolist() == [*coder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_known_words_are_looked_up_once():
+    looked_up = []
+
+    class Watched(dict):
+        def get(self, word):
+            looked_up.append(word)
+            return super().get(word)
+
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+        def __contains__(self, word):
+            looked_up.append(word)
+            return super().__contains__(word)
+
+    coder = packing.WordEncoder(tokenizer_path())
+    first = coder.words(["one ", "two "])
+    coder.known = Watched(coder.known)
+    assert coder.words(["two ", "one "]) == first[::-1]
+    assert looked_up == ["two ", "one "]
+
+
 def test_packed_pieces_give_back_every_token(docs, rows):
     from tokenizers import Tokenizer
 
