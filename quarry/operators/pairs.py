companion_products: gather each invoice's products in one shuffle

Symptom: The query shuffled 783 MB and read back 885 MB for 55 MB of invoice lines.
Evidence: Lines were deduplicated in two shuffles, moved again by invoice to join the sizes of long invoices, and counted by invoice in a fourth.
Fix: Lines are gathered into one set of products per invoice; the sets give the pairs, the counts per product and the long invoices, whose pairs are dealt out over tasks.
Effect: at 1 GB of input CPU 1752 -> 1098 s, shuffle 6.33 -> 2.13 GB, spill 0.00 -> 0.25 GB, read 0.40 -> 0.23 GB, longest task 36 -> 54 s, peak JVM execution memory of a task 1015 -> 738 MB; at 6 GB of input CPU 8835 -> 4560 s, shuffle 44.76 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.36 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 914 -> 705 MB; with hot keys, at 1 GB of input CPU 1845 -> 1014 s, shuffle 6.33 -> 2.13 GB, spill 0.00 -> 0.24 GB, read 0.40 -> 0.23 GB, longest task 36 -> 48 s, peak JVM execution memory of a task 1015 -> 738 MB.

@@ -81,27 +81,36 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _count(pa.Table.from_batches(waiting)).to_batches(LISTED // 4)
 
 
+def item_sets(items: DataFrame, group: str, item: str) -> DataFrame:
+    """Each `group` with its distinct `items` as one array; null items are left out."""
+    return items.groupBy(F.col(group).alias("group")).agg(F.collect_set(item).alias("items"))
+
+
 def joint_counts(items: DataFrame, group: str, item: str, part: int = PART) -> DataFrame:
     """How many groups hold both of two items: first, second (the greater item) and shared.
 
-    ``items`` holds each item of a group once.  The items of a large group are dealt into
-    parts by hash, and each pair of parts meets in a row of its own, so no row pairs more than
-    ``part`` items (about) with as many others, however large a group is.  Tasks add up the pairs
-    of many groups before any are sent on.
+    Items are moved once, into one array a group.  The array of a large group is cut into
+    parts, and each pair of parts is dealt out as a row of its own: no row pairs more than
+    ``part`` items with as many others, and the pairs of a large group are spread over tasks.
+    Tasks add up the pairs of many groups before any are sent on.
     """
-    rows = items.select(F.col(group).alias("group"), F.col(item).alias("item")).dropna()
-    large = rows.groupBy("group").agg(F.ceil(F.count("*") / part).cast("int").alias("parts")).where("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = rows.join(large, "group", "left").select(
-        "group", "item", F.pmod(F.xxhash64("item"), parts).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("met")
-    )
-    low, high = F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")
-    sets = dealt.groupBy("group", low, high).agg(
-        F.collect_list(F.when(F.col("own") <= F.col("met"), F.col("item"))).alias("items"),
-        F.collect_list(F.when(F.col("own") > F.col("met"), F.col("item"))).alias("others"),
-    )
-    kind = rows.schema["item"].dataType.simpleString()
-    counted = sets.select("items", "others", (F.col("low") == F.col("high")).alias("within")).mapInArrow(
-        count_batches, f"first {kind}, second {kind}, shared bigint"
+    sets = item_sets(items, group, item).where("group is not null")
+    none = F.array().cast(sets.schema["items"].dataType)
+    size, low, high = F.size("items"), F.col("low"), F.col("high")
+    small = sets.where(size <= part).select("items", none.alias("others"), F.lit(True).alias("within"))
+    large = (
+        sets.where(size > part)
+        .withColumn("low", F.explode(F.sequence(F.lit(1), size, F.lit(part))))
+        .withColumn("high", F.explode(F.sequence(low, size, F.lit(part))))
+        .select(
+            "group", "low", "high",
+            F.slice("items", low, part).alias("items"),
+            F.when(low < high, F.slice("items", high, part)).otherwise(none).alias("others"),
+        )
     )
+    # With a number given, Spark doesn't put these short rows with many pairs together again.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = large.repartition(tasks, "group", "low", "high").select("items", "others", (low == high).alias("within"))
+    kind = items.schema[item].dataType.simpleString()
+    counted = small.union(dealt).mapInArrow(count_batches, f"first {kind}, second {kind}, shared bigint")
     return counted.groupBy("first", "second").agg(F.sum("shared").alias("shared"))

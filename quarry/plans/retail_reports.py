@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import stamp_now
-from quarry.operators.pairs import joint_counts
+from quarry.operators.pairs import item_sets, joint_counts
 from quarry.plans.retail_files import export_lines
 from quarry.plans.retail_sales import line_total, lines
 from quarry.session import run_folder
@@ -94,9 +94,10 @@ def export_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def companion_products(spark: SparkSession, tables_dir: str, most: int = 5) -> DataFrame:
     """For each product, the others most often bought on the same invoice, with confidence and lift."""
-    bought = lines(spark, tables_dir).where("invoice_no not like 'C%'").select("invoice_no", "stock_code").distinct()
+    bought = lines(spark, tables_dir).where("invoice_no not like 'C%'").select("invoice_no", "stock_code")
     invoices = bought.select("invoice_no").distinct().count()
-    holding = bought.groupBy("stock_code").agg(F.count("*").alias("held"))
+    baskets = item_sets(bought, "invoice_no", "stock_code")
+    holding = baskets.select(F.explode("items").alias("stock_code")).groupBy("stock_code").agg(F.count("*").alias("held"))
     ends = [F.struct(F.col(a).alias("stock_code"), F.col(b).alias("companion_code")) for a, b in (("first", "second"), ("second", "first"))]
     both = joint_counts(bought, "invoice_no", "stock_code").select(F.inline(F.array(*ends)), "shared")
     order = Window.partitionBy("stock_code").orderBy(F.desc("shared"), "companion_code")

@@ -32,6 +32,12 @@ def test_a_long_invoice_is_spread_over_tasks(spark):
     assert found.count() == 3000 * 2999 // 2
 
 
+def test_repeated_items_count_once_and_nulls_never(spark):
+    rows = [("a", "x"), ("a", "x"), ("a", "y"), ("a", None), ("b", "y"), ("b", "x"), ("c", None), (None, "x"), (None, "y")]
+    found = joint_counts(spark.createDataFrame(rows, "g string, i string"), "g", "i")
+    assert [tuple(r) for r in found.collect()] == [("x", "y", 2)]
+
+
 def test_pairs_of_many_groups_are_added_up_before_they_are_sent_on(monkeypatch):
     lists = [[str(i) for i in range(30)]] * 2000
     columns = [pa.array(lists), pa.array([[]] * len(lists), pa.list_(pa.string())), pa.array([True] * len(lists))]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from quarry.plans import books, flights, learners, retail_profile, retail_sales, retail_text
+from quarry.plans import books, flights, learners, retail_profile, retail_reports, retail_sales, retail_text
 
 
 def executed_plan(df) -> str:
@@ -51,3 +53,10 @@ def test_ranks_use_no_window_over_lines(spark, tables):
     plan = executed_plan(retail_sales.customer_day_quantity_ranks(spark, tables))
     window_at = plan.index("Window")
     assert "HashAggregate" in plan[window_at:], "windows run over the aggregated histogram"
+
+
+def test_pairs_need_lines_to_move_only_once(spark, tables):
+    plan = executed_plan(retail_reports.companion_products(spark, tables))
+    moved = {re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    assert "invoice_no" in moved and "invoice_no, stock_code" not in moved
+    assert "REPARTITION_BY_NUM" in plan, "the pairs of a long invoice are spread over tasks"
